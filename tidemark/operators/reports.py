@@ -280,3 +280,21 @@ def profile_lookup(requests: DataFrame, profiles: DataFrame, missing: str = "N/A
     req = requests.select("request_id", clean_ticker("ticker_text").alias("ticker"))
     joined = req.join(profiles, "ticker", "left")
     return joined.select("request_id", "ticker", *[F.coalesce(F.col(c), F.lit(missing)).alias(c) for c in fields])
+
+
+def indicator_signals(serving: DataFrame) -> DataFrame:
+    """Candle colour (red when close < open) and RSI zone (above 70, below 30) of each serving row."""
+    return serving.select(
+        "ticker",
+        "bar_date",
+        "close",
+        "rsi",
+        F.when(F.col("close") < F.col("open"), F.lit("red")).otherwise(F.lit("green")).alias("candle"),
+        F.when(F.col("rsi") > 70, F.lit("overbought")).when(F.col("rsi") < 30, F.lit("oversold")).otherwise(F.lit("neutral")).alias("rsi_zone"),
+    )
+
+
+def macro_from_panel(model: DataFrame, macro_cols: list[str]) -> DataFrame:
+    """One macro row per trading date, taken from that date's row with the smallest ticker."""
+    g = model.groupBy("bar_date").agg(F.min_by(F.struct(*macro_cols), "ticker").alias("m"))
+    return g.select("bar_date", *[F.col("m").getField(c).alias(c) for c in macro_cols])

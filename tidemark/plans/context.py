@@ -15,6 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import features as feat
+from tidemark.operators import splits
 from tidemark.sources import bars as bars_src
 from tidemark.sources import macro as macro_src
 from tidemark.sources import payloads as payload_src
@@ -84,3 +85,13 @@ class MarketData:
     @cached_property
     def analysis(self) -> DataFrame:
         return feat.analysis_dataset(self.bars, self.fundamentals, self.raw("valuation_marks"), self.macro_daily)
+
+    @cached_property
+    def training_split(self) -> DataFrame:
+        """Training features with the pooled and per-ticker 80/20 chronological splits."""
+        return splits.time_split(self.training)
+
+    @cached_property
+    def return_split(self) -> DataFrame:
+        """Return-model rows (``return_ma_20`` defined) with their own pooled split."""
+        return splits.with_pooled_split(splits.return_rows(self.training))
