@@ -1,15 +1,23 @@
 """Shared lineage of the derived tables of one data folder.
 
-:class:`MarketData` builds each derived table lazily, once per instance, from
-the raw tables of ``data_dir``: bars, metrics, macro tables, fundamentals,
-profiles, the model table, training and serving features and the analysis
-table.  Jobs compose these instead of re-declaring their lineage.  Nothing is
-materialised unless a job asks for it with :meth:`MarketData.materialize`,
-which writes to the session's checkpoint folder, never to a local one.
+:class:`MarketData` builds each derived table lazily from the raw tables of
+``data_dir``: bars, metrics, macro tables, fundamentals, profiles, the model
+table, training and serving features and the analysis table.  Jobs compose
+these instead of re-declaring their lineage.
+
+Stage tables: like the original staged pipeline (each step writes a table the
+next step reads), the core derived tables are written once as Parquet under
+the cluster's shared ``spark.checkpoint.dir`` and read back by every later
+job of the session.  A stage is keyed by the data folder and a fingerprint
+of its raw files (sizes and modification times), so changed inputs give new
+stages; a stage is reused only when its write completed (``_SUCCESS``).
+Without a checkpoint folder, jobs run from the raw tables.
 """
 
 from __future__ import annotations
 
+import hashlib
+import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,32 +27,65 @@ from tidemark.operators import splits
 from tidemark.sources import bars as bars_src
 from tidemark.sources import macro as macro_src
 from tidemark.sources import payloads as payload_src
-from tidemark.sources.tables import read_raw
+from tidemark.sources.tables import SCHEMAS, read_raw, table_path
+
+_SHARED: dict[tuple[str, str], "MarketData"] = {}
+
+
+def _fingerprint(spark: SparkSession, data_dir: str) -> str:
+    """Hash of the raw tables' sizes and modification times (through the Hadoop file system)."""
+    jvm = spark.sparkContext._jvm
+    hconf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = [os.path.abspath(data_dir) if "://" not in data_dir else data_dir]
+    for name in sorted(SCHEMAS):
+        p = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+        fs = p.getFileSystem(hconf)
+        if not fs.exists(p):
+            parts.append(f"{name}:absent")
+            continue
+        st = fs.getFileStatus(p)
+        summary = fs.getContentSummary(p)
+        parts.append(f"{name}:{summary.getLength()}:{summary.getFileCount()}:{st.getModificationTime()}")
+    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
 
 
 class MarketData:
     """Raw and derived tables of one data folder."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, stage_root: str | None = None):
         self.spark = spark
         self.data_dir = data_dir
+        root = stage_root if stage_root is not None else spark.conf.get("spark.checkpoint.dir", None)
+        self.stage_dir = None
+        if root:
+            self.stage_dir = os.path.join(root, "tidemark-stages", _fingerprint(spark, data_dir))
+
+    @classmethod
+    def shared(cls, spark: SparkSession, data_dir: str) -> "MarketData":
+        """The session's instance for ``data_dir``, so stage tables are built once per session."""
+        key = (spark.sparkContext.applicationId, data_dir)
+        if key not in _SHARED:
+            _SHARED[key] = cls(spark, data_dir)
+        return _SHARED[key]
 
     def raw(self, name: str) -> DataFrame:
         return read_raw(self.spark, self.data_dir, name)
 
-    def materialize(self, df: DataFrame) -> DataFrame:
-        """Cut lineage with a reliable checkpoint in the session's checkpoint folder."""
-        sc = self.spark.sparkContext
-        if sc.getCheckpointDir() is None:
-            folder = self.spark.conf.get("spark.checkpoint.dir", None)
-            if not folder:
-                raise RuntimeError("set spark.checkpoint.dir to a shared folder before materialising tables")
-            sc.setCheckpointDir(folder)
-        return df.checkpoint(eager=True)
+    def _stage(self, name: str, build) -> DataFrame:
+        """Write ``build()`` once as a stage table and read it back; plain lineage without a stage folder."""
+        if self.stage_dir is None:
+            return build()
+        path = os.path.join(self.stage_dir, name)
+        jvm = self.spark.sparkContext._jvm
+        hconf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        marker = jvm.org.apache.hadoop.fs.Path(os.path.join(path, "_SUCCESS"))
+        if not marker.getFileSystem(hconf).exists(marker):
+            build().write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
 
     @cached_property
     def bars(self) -> DataFrame:
-        return bars_src.ingest_bars(self.raw("price_bars"))
+        return self._stage("bars", lambda: bars_src.ingest_bars(self.raw("price_bars")))
 
     @cached_property
     def rejected(self) -> DataFrame:
@@ -52,11 +93,11 @@ class MarketData:
 
     @cached_property
     def metrics(self) -> DataFrame:
-        return feat.price_metrics(self.bars)
+        return self._stage("metrics", lambda: feat.price_metrics(self.bars))
 
     @cached_property
     def macro_daily(self) -> DataFrame:
-        return macro_src.macro_daily(self.raw("macro_observations"))
+        return self._stage("macro_daily", lambda: macro_src.macro_daily(self.raw("macro_observations")))
 
     @cached_property
     def trading_day_macro(self) -> DataFrame:
@@ -64,34 +105,37 @@ class MarketData:
 
     @cached_property
     def fundamentals(self) -> DataFrame:
-        return payload_src.parse_fundamentals(self.raw("vendor_payloads"))
+        return self._stage("fundamentals", lambda: payload_src.parse_fundamentals(self.raw("vendor_payloads")))
 
     @cached_property
     def profiles(self) -> DataFrame:
-        return payload_src.parse_profiles(self.raw("vendor_payloads"))
+        return self._stage("profiles", lambda: payload_src.parse_profiles(self.raw("vendor_payloads")))
 
     @cached_property
     def model(self) -> DataFrame:
-        return feat.model_table(self.metrics, self.macro_daily)
+        return self._stage("model", lambda: feat.model_table(self.metrics, self.macro_daily))
 
     @cached_property
     def training(self) -> DataFrame:
-        return feat.training_features(self.model)
+        return self._stage("training", lambda: feat.training_features(self.model))
 
     @cached_property
     def serving(self) -> DataFrame:
-        return feat.serving_features(self.bars)
+        return self._stage("serving", lambda: feat.serving_features(self.bars))
 
     @cached_property
     def analysis(self) -> DataFrame:
-        return feat.analysis_dataset(self.bars, self.fundamentals, self.raw("valuation_marks"), self.macro_daily)
+        return self._stage(
+            "analysis",
+            lambda: feat.analysis_dataset(self.bars, self.fundamentals, self.raw("valuation_marks"), self.macro_daily),
+        )
 
     @cached_property
     def training_split(self) -> DataFrame:
         """Training features with the pooled and per-ticker 80/20 chronological splits."""
-        return splits.time_split(self.training)
+        return self._stage("training_split", lambda: splits.time_split(self.training))
 
     @cached_property
     def return_split(self) -> DataFrame:
         """Return-model rows (``return_ma_20`` defined) with their own pooled split."""
-        return splits.with_pooled_split(splits.return_rows(self.training))
+        return self._stage("return_split", lambda: splits.with_pooled_split(splits.return_rows(self.training)))

@@ -30,27 +30,27 @@ def return_baselines(md: MarketData) -> DataFrame:
 
 def naive_vol_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Naive volatility forecasts on the pooled test rows."""
-    return fc.naive_volatility(_vol_test(MarketData(spark, data_dir)))
+    return fc.naive_volatility(_vol_test(MarketData.shared(spark, data_dir)))
 
 
 def ewma_vol_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """EWMA (0.94) volatility forecasts on the pooled test rows."""
-    return fc.ewma_volatility(MarketData(spark, data_dir).training_split)
+    return fc.ewma_volatility(MarketData.shared(spark, data_dir).training_split)
 
 
 def naive_return_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Previous-day return as the next return forecast."""
-    return fc.naive_return(_ret_test(MarketData(spark, data_dir)))
+    return fc.naive_return(_ret_test(MarketData.shared(spark, data_dir)))
 
 
 def mean_return_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """20-row mean lagged return as the next return forecast."""
-    return fc.mean_return(_ret_test(MarketData(spark, data_dir)))
+    return fc.mean_return(_ret_test(MarketData.shared(spark, data_dir)))
 
 
 def baseline_forecast_finalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Persistence forecast from each ticker's latest serving row, finished into a dated price forecast."""
-    latest = latest_n(MarketData(spark, data_dir).serving, 1).select(
+    latest = latest_n(MarketData.shared(spark, data_dir).serving, 1).select(
         "ticker", "bar_date", "close", F.col("return_pct").alias("raw_return")
     )
     return fc.finalize_forecast(latest)
@@ -58,26 +58,26 @@ def baseline_forecast_finalize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vol_baseline_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of the naive and EWMA volatility baselines with a DM test against naive."""
-    board = ev.leaderboard(vol_baselines(MarketData(spark, data_dir)), "naive")
+    board = ev.leaderboard(vol_baselines(MarketData.shared(spark, data_dir)), "naive")
     return board.select("model", F.col("n").cast("bigint").alias("n"), "rmse", "mae", "qlike", "r2",
                         "change_accuracy", "dm_stat", "dm_p", "winner")
 
 
 def diebold_mariano_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """DM test of EWMA against naive volatility forecasts, absolute and squared loss."""
-    md = MarketData(spark, data_dir)
+    md = MarketData.shared(spark, data_dir)
     return ev.diebold_mariano(fc.ewma_volatility(md.training_split), fc.naive_volatility(_vol_test(md)))
 
 
 def forecast_errors_by_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-ticker error measures of the volatility baselines."""
-    e = ev.error_measures(vol_baselines(MarketData(spark, data_dir)), ["model", "ticker"], change=False)
+    e = ev.error_measures(vol_baselines(MarketData.shared(spark, data_dir)), ["model", "ticker"], change=False)
     return e.select("model", "ticker", F.col("n").cast("bigint").alias("n"), "rmse", "mae", "qlike", "r2")
 
 
 def return_baseline_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pooled scores of the return baselines: errors, sign accuracy, rank IC and strategy Sharpe."""
-    pred = ev.scored_rows(return_baselines(MarketData(spark, data_dir)))
+    pred = ev.scored_rows(return_baselines(MarketData.shared(spark, data_dir)))
     s = ev.strategy_returns(pred)
     base = s.groupBy("model").agg(
         F.count(F.lit(1)).cast("bigint").alias("n"),
@@ -92,17 +92,17 @@ def return_baseline_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def direction_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up versus Down/Flat classification report of the return baselines."""
-    return ev.direction_report(return_baselines(MarketData(spark, data_dir)))
+    return ev.direction_report(return_baselines(MarketData.shared(spark, data_dir)))
 
 
 def strategy_sharpe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long-or-flat Sharpe ratio per ticker and return baseline."""
-    out = ev.strategy_sharpe(return_baselines(MarketData(spark, data_dir)))
+    out = ev.strategy_sharpe(return_baselines(MarketData.shared(spark, data_dir)))
     return out.select("model", "ticker", F.col("n").cast("bigint").alias("n"),
                       F.col("days_long").cast("bigint").alias("days_long"), "mean_return", "sharpe")
 
 
 def rank_information_coefficient(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spearman correlation of forecast and realised return per ticker and return baseline."""
-    out = ev.group_rank_ic(return_baselines(MarketData(spark, data_dir)), ["model", "ticker"])
+    out = ev.group_rank_ic(return_baselines(MarketData.shared(spark, data_dir)), ["model", "ticker"])
     return out.select("model", "ticker", F.col("n").cast("bigint").alias("n"), "ic")

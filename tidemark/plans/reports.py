@@ -11,74 +11,74 @@ from tidemark.sources import macro as macro_src
 
 def performance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest and earliest close, total return and mean volume per ticker."""
-    return rep.performance_summary(MarketData(spark, data_dir).analysis)
+    return rep.performance_summary(MarketData.shared(spark, data_dir).analysis)
 
 
 def volatility_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days of high volatility on above-average volume."""
-    return rep.volatility_spikes(MarketData(spark, data_dir).analysis)
+    return rep.volatility_spikes(MarketData.shared(spark, data_dir).analysis)
 
 
 def spike_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of spike days per ticker."""
-    return rep.spike_counts(rep.volatility_spikes(MarketData(spark, data_dir).analysis))
+    return rep.spike_counts(rep.volatility_spikes(MarketData.shared(spark, data_dir).analysis))
 
 
 def style_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value, Growth or Balanced per ticker from its latest valuation."""
-    return rep.style_classes(MarketData(spark, data_dir).analysis)
+    return rep.style_classes(MarketData.shared(spark, data_dir).analysis)
 
 
 def vix_regime_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean return per volatility-index regime and ticker."""
-    return rep.vix_regime_returns(MarketData(spark, data_dir).analysis)
+    return rep.vix_regime_returns(MarketData.shared(spark, data_dir).analysis)
 
 
 def rate_regime_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Risk-adjusted return ranking of tickers within each funds-rate regime."""
-    return rep.rate_regime_ranking(MarketData(spark, data_dir).analysis)
+    return rep.rate_regime_ranking(MarketData.shared(spark, data_dir).analysis)
 
 
 def market_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest price, change and volume of every series."""
-    return rep.market_snapshot(MarketData(spark, data_dir).bars)
+    return rep.market_snapshot(MarketData.shared(spark, data_dir).bars)
 
 
 def series_summary(spark: SparkSession, data_dir: str, lookback_days: int = 378) -> DataFrame:
     """Per-ticker analysis panel over the look-back."""
-    md = MarketData(spark, data_dir)
+    md = MarketData.shared(spark, data_dir)
     return rep.series_summary(md.bars, md.serving, lookback_days)
 
 
 def macro_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current macro inputs for scoring from index quotes and defaults."""
-    return macro_src.macro_snapshot(MarketData(spark, data_dir).bars)
+    return macro_src.macro_snapshot(MarketData.shared(spark, data_dir).bars)
 
 
 def recent_bars(spark: SparkSession, data_dir: str, n: int = 30) -> DataFrame:
     """The last ``n`` bars of every ticker."""
-    return rep.recent_bars(MarketData(spark, data_dir).bars, n)
+    return rep.recent_bars(MarketData.shared(spark, data_dir).bars, n)
 
 
 def monthly_close_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean close per ticker, month and quarter."""
-    return rep.period_close_means(MarketData(spark, data_dir).model)
+    return rep.period_close_means(MarketData.shared(spark, data_dir).model)
 
 
 def seasonal_subseries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month-of-year and quarter-of-year sub-series of the period means."""
-    return rep.seasonal_subseries(rep.period_close_means(MarketData(spark, data_dir).model))
+    return rep.seasonal_subseries(rep.period_close_means(MarketData.shared(spark, data_dir).model))
 
 
 def universe_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Configured tickers without bars and traded tickers that are not configured."""
-    md = MarketData(spark, data_dir)
+    md = MarketData.shared(spark, data_dir)
     return rep.universe_coverage(md.raw("ticker_universe"), md.bars)
 
 
 def pending_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next tickers to collect for fundamentals (budget 6) and profiles (budget 25)."""
-    md = MarketData(spark, data_dir)
+    md = MarketData.shared(spark, data_dir)
     universe = md.raw("ticker_universe")
     return rep.pending_series(universe, md.fundamentals, "fundamentals", 6).unionByName(
         rep.pending_series(universe, md.profiles, "profiles", 25)
@@ -87,5 +87,5 @@ def pending_collection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Company profile of every forecast request's ticker."""
-    md = MarketData(spark, data_dir)
+    md = MarketData.shared(spark, data_dir)
     return rep.profile_lookup(md.raw("prediction_requests"), md.profiles)

@@ -56,19 +56,20 @@ def macro_daily(observations: DataFrame) -> DataFrame:
     expanded into days, so no window spans the whole calendar.
     """
     cur = current_observations(observations)
-    bounds = cur.agg(F.min("obs_date").alias("lo"), F.max("obs_date").alias("hi"))
+    # Two dates: the calendar span of the table.
+    bounds = cur.agg(F.min("obs_date").alias("lo"), F.max("obs_date").alias("hi")).first()
+    lo, hi = F.lit(bounds["lo"]), F.lit(bounds["hi"])
     w = Window.partitionBy("series_id").orderBy("obs_date")
     intervals = (
         cur.withColumn("next_date", F.lead("obs_date").over(w))
         .withColumn("is_first", F.row_number().over(w) == 1)
-        .crossJoin(F.broadcast(bounds))
         .select(
             "series_id",
             "value",
             F.explode(
                 F.sequence(
-                    F.when(F.col("is_first"), F.col("lo")).otherwise(F.col("obs_date")),
-                    F.coalesce(F.date_sub("next_date", 1), F.col("hi")),
+                    F.when(F.col("is_first"), lo).otherwise(F.col("obs_date")),
+                    F.coalesce(F.date_sub("next_date", 1), hi),
                 )
             ).alias("date"),
         )
