@@ -84,24 +84,29 @@ def _earliest(df: DataFrame, keys: list[str]) -> DataFrame:
 
 def usable_fundamental_replies(payloads: DataFrame) -> DataFrame:
     """Per (ticker, feed) the earliest reply that is a JSON object holding its list key."""
+    return _earliest(usable_fundamental_rows(payloads), ["ticker", "feed"]).select(
+        "ticker", "feed", "requested_at", "payload_id", "j"
+    )
+
+
+def usable_fundamental_rows(payloads: DataFrame) -> DataFrame:
+    """Every fundamentals reply that is a JSON object holding its feed's list key, parsed as ``j``."""
     feeds = list(FUNDAMENTAL_FEEDS)
     parsed = payloads.filter(F.col("feed").isin(feeds)).select(
         clean_ticker("request").alias("ticker"),
         "feed",
         "requested_at",
         "payload_id",
+        "payload",
         F.json_object_keys("payload").alias("_keys"),
         F.from_json("payload", FUNDAMENTALS_REPLY).alias("j"),
     )
     earnings = F.col("j.quarterlyEarnings")
     reports = F.col("j.quarterlyReports")
-    usable = parsed.filter(
+    return parsed.filter(
         F.col("_keys").isNotNull()
         & F.when(F.col("feed") == "EARNINGS", earnings.isNotNull()).otherwise(reports.isNotNull())
-    )
-    return _earliest(usable, ["ticker", "feed"]).select(
-        "ticker", "feed", "requested_at", "payload_id", "j"
-    )
+    ).drop("_keys")
 
 
 def fundamentals_from_replies(chosen: DataFrame) -> DataFrame:
