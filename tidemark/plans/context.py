@@ -23,6 +23,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import features as feat
+from tidemark.session import ship_package
 from tidemark.operators import splits
 from tidemark.sources import bars as bars_src
 from tidemark.sources import macro as macro_src
@@ -55,6 +56,7 @@ class MarketData:
     def __init__(self, spark: SparkSession, data_dir: str, stage_root: str | None = None):
         self.spark = spark
         self.data_dir = data_dir
+        ship_package(spark)
         root = stage_root if stage_root is not None else spark.conf.get("spark.checkpoint.dir", None)
         self.stage_dir = None
         if root:

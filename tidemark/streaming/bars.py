@@ -16,6 +16,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tidemark.sources import bars as bars_src
 from tidemark.sources.tables import PRICE_BARS
+from tidemark.session import ship_package
 from tidemark.streaming.tables import read_version, write_version
 
 BAR_SCHEMA_DDL = (
@@ -27,6 +28,7 @@ BAR_SCHEMA_DDL = (
 def bar_replies_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parquet",
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed bar replies as a stream of Parquet files in ``source_dir``."""
+    ship_package(spark)
     reader = spark.readStream.schema(PRICE_BARS).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

@@ -19,6 +19,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tidemark.sources import payloads as payload_src
 from tidemark.sources.tables import VENDOR_PAYLOADS
+from tidemark.session import ship_package
 from tidemark.streaming.tables import read_version, write_version
 
 RELEASED_DDL = "ticker string, feed string, requested_at timestamp, payload_id bigint, payload string"
@@ -84,6 +85,7 @@ def run_fundamentals_ingest(spark: SparkSession, source_dir: str, table: str, ch
                             file_glob: str = "*.parquet", max_files_per_trigger: int | None = None,
                             processing_time: str | None = None):
     """Start the ingest stream; ``processing_time`` None consumes what is available and stops."""
+    ship_package(spark)
     reader = spark.readStream.schema(VENDOR_PAYLOADS).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
