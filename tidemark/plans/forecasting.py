@@ -106,3 +106,17 @@ def rank_information_coefficient(spark: SparkSession, data_dir: str) -> DataFram
     """Spearman correlation of forecast and realised return per ticker and return baseline."""
     out = ev.group_rank_ic(return_baselines(MarketData.shared(spark, data_dir)), ["model", "ticker"])
     return out.select("model", "ticker", F.col("n").cast("bigint").alias("n"), "ic")
+
+
+def garch_vol_forecast(spark: SparkSession, data_dir: str, refit_every: int = 1) -> DataFrame:
+    """GARCH(1,1) one-step volatility forecasts, refitted on an expanding window for each test row."""
+    from tidemark.operators.volatility_models import volatility_model_forecasts
+
+    return volatility_model_forecasts(MarketData.shared(spark, data_dir).training_split, "garch", refit_every)
+
+
+def egarch_vol_forecast(spark: SparkSession, data_dir: str, refit_every: int = 1) -> DataFrame:
+    """EGARCH(1,1,1) one-step volatility forecasts, refitted on an expanding window for each test row."""
+    from tidemark.operators.volatility_models import volatility_model_forecasts
+
+    return volatility_model_forecasts(MarketData.shared(spark, data_dir).training_split, "egarch", refit_every)

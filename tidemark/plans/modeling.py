@@ -281,3 +281,14 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     pred = vol.withColumn("task", F.lit("volatility")).unionByName(ret.withColumn("task", F.lit("return")))
     board = ev.leaderboard(pred, "naive", task_col="task", change=False)
     return board.select("task", "model", F.col("n").cast("bigint").alias("n"), "rmse", "mae", "r2", "dm_p", "winner")
+
+
+def shapley_explanations(spark: SparkSession, data_dir: str, permutations: int = 8) -> DataFrame:
+    """Per-row, per-feature Shapley values of the stored volatility model on the test rows, with importance."""
+    from tidemark.operators import explain
+
+    md = MarketData.shared(spark, data_dir)
+    shap = explain.shapley_values(_served_vol(md), _vol_rows(md, "test"), permutations)
+    return shap.join(explain.importance(shap), "feature").select(
+        "ticker", "bar_date", "feature", "shap_value", "importance", "importance_rank"
+    )
