@@ -19,6 +19,7 @@ from tidemark.operators import forecasts as fc
 from tidemark.operators import models as ml
 from tidemark.operators import regimes as rg
 from tidemark.operators import splits
+from tidemark.operators.asof import asof_join_by
 from tidemark.operators.features import FEATURE_COLUMNS
 from tidemark.plans.context import MarketData
 from tidemark.plans.forecasting import return_baselines, vol_baselines
@@ -225,9 +226,16 @@ def prediction_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
         *[F.coalesce(parse_decimal(src), F.lit(SCORING_DEFAULTS[dst])).alias(f"_m_{dst}") for src, dst in SCENARIO_FIELDS],
     )
     feats = md.serving.drop(*[c for c in MACRO_COLUMNS if c in md.serving.columns])
-    joined = req.join(feats, "ticker").filter(F.col("bar_date") <= F.col("_asof"))
-    latest = joined.groupBy("request_id").agg(F.max("bar_date").alias("_d"))
-    picked = joined.join(latest, "request_id").filter(F.col("bar_date") == F.col("_d"))
+    # Requests collapse to distinct (ticker, as-of date) keys first, so a ticker asked for in a
+    # large share of requests adds at most one key per day; the as-of join then runs per ticker
+    # over bounded series, and requests and features come back through equi-joins.
+    keys = req.select("ticker", "_asof").distinct()
+    chosen = asof_join_by(keys, feats.select("ticker", F.col("bar_date").alias("_fdate")), "ticker", "_asof", "_fdate", ["_fdate"])
+    picked = (
+        req.join(chosen.filter(F.col("_fdate").isNotNull()), ["ticker", "_asof"])
+        .withColumnRenamed("_fdate", "bar_date")
+        .join(feats, ["ticker", "bar_date"])
+    )
     for _, dst in SCENARIO_FIELDS:
         picked = picked.withColumn(dst, F.col(f"_m_{dst}"))
     return picked.select("request_id", "bar_date", *MODEL_INPUT_COLUMNS)
