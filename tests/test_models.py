@@ -82,3 +82,15 @@ def test_hmm_separates_calm_and_turbulent_states(spark):
     decoded = rg.decode_regimes(df, params).join(df.select("ticker", "bar_date", "truth"), ["ticker", "bar_date"])
     agree = decoded.agg(F.avg((F.col("state") == F.col("truth")).cast("double"))).first()[0]
     assert agree > 0.95
+
+
+def test_tree_prefix_scores_equal_direct_fits(spark):
+    df = _panel(spark, n_tickers=2, n=120)
+    train, test = df.filter(F.col("bar_date") < dt.date(2020, 3, 31)), df.filter(F.col("bar_date") >= dt.date(2020, 3, 31))
+    prep = ml.PreparedFold(train, test, ["a", "b"], "y", mean_start=True)
+    params = {"max_depth": 3, "learning_rate": 0.1, "row_sample": 0.8, "feature_sample": 1.0}
+    prefix = prep.mse_by_trees(params, [5, 10])
+    direct = ml.mse_score(prep.score({**params, "n_trees": 5}))
+    prep.release()
+    assert prefix[5] == pytest.approx(direct, rel=1e-12)
+    assert prefix[10] <= prefix[5] * 1.5
