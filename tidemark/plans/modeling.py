@@ -83,7 +83,7 @@ def linear_return_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vol_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Boosted trees for next-day volatility on all training features, reference settings."""
+    """Boosted trees for next-day volatility on all training features with the default settings."""
     md = MarketData.shared(spark, data_dir)
 
     def build():
