@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import mixing, packing, repetition, sharding, storage, toxicity
+from tidemark.llm import licenses, line_dedup, mixing, packing, repetition, sharding, storage, toxicity
 from tidemark.session import ship_package
 
 
@@ -28,6 +28,27 @@ def repetition_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     return repetition.with_verdict(repetition.repetition_measures(read(spark, data_dir, "documents")))
 
 
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence phrases and notices in every document: how many, where, and which."""
+    found = licenses.scan_licenses(read(spark, data_dir, "documents").select("doc_id", "text"))
+    phrases = F.filter("found", lambda x: x["is_phrase"])
+    starts = F.transform(phrases, lambda x: x["start"].cast("bigint"))
+
+    def labels(finds: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(finds, lambda x: x["label"]))), ",")
+
+    return found.select(
+        "doc_id", "n_words", F.size(phrases).cast("bigint").alias("n_base"), F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"), labels(phrases).alias("base_labels"), labels(F.col("found")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("found", lambda x: x["share"])), F.lit(0.0)).alias("score"))
+
+
+def common_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop lines that ten documents or more share, and sign what is left of each document."""
+    cut = line_dedup.drop_common_lines(read(spark, data_dir, "documents").select("doc_id", "text"), min_docs=10)
+    return cut.select("doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("kept_sha256"))
+
+
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shuffle all documents into 16 written shards of equal row counts, and list what lies where."""
     path = storage.shared_folder(spark, "shards")
@@ -38,7 +59,7 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit("rows").alias("law"), F.col("shard").cast("int").alias("shard"), "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
-def held_out() -> F.Column:
+def held_out() -> Column:
     """One document in five, by a checksum of its id, that classifiers must not learn from."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
 
