@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import licenses, line_dedup, mixing, packing, repetition, sharding, storage, toxicity
+from tidemark.llm import licenses, line_dedup, mixing, near_vectors, packing, repetition, sharding, storage, toxicity, warc
 from tidemark.session import ship_package
 
 
@@ -49,6 +49,26 @@ def common_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("kept_sha256"))
 
 
+def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages as WARC files, equal payloads once, and list the records as they are read back."""
+    pages = warc.with_revisits(read(spark, data_dir, "pages"))
+    files = storage.stored(warc.write_archives(pages, storage.shared_folder(spark, "warc")), "warc-files")
+    # One archive a task: an archive is streamed, however long it is.
+    records = warc.read_archives(files.repartition(max(1, files.count()), "file")).where("kind <> 'gap'")
+
+    def page(name: str) -> Column:
+        return F.expr(f"try_cast(substring_index({name}, ':', -1) as bigint)")
+
+    return records.select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", F.col("kind").alias("record_type"),
+                          page("refers_to").alias("refers_to"))
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link count and component of every embedding among those of its label at a cosine of 0.98 or more."""
+    found = near_vectors.near_vectors(read(spark, data_dir, "embeddings"), threshold=0.98)
+    return found.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+
+
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shuffle all documents into 16 written shards of equal row counts, and list what lies where."""
     path = storage.shared_folder(spark, "shards")

@@ -17,6 +17,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tidemark.llm.text_arrays import FOLDED_CODES, TextSlice, per_document, run_hashes, text_slices
 
@@ -237,4 +238,4 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "te
             rest = batch.drop_columns(["_scored"])
             yield rest.append_column("toxicity", pa.array(np.concatenate(scores or [np.zeros(0)])))
 
-    return docs.withColumn("_scored", F.col(text_column)).mapInArrow(scored, docs.schema.add("toxicity", "double"))
+    return docs.withColumn("_scored", F.col(text_column)).mapInArrow(scored, StructType([*docs.schema.fields, StructField("toxicity", DoubleType())]))
