@@ -31,5 +31,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = stored(edges, "components")
         now = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "other"))).first()
         if now == before:
-            return edges.select("node", F.col("other").alias("component"))
+            roots = edges.select(F.col("other").alias("node")).distinct()
+            return edges.union(roots.withColumn("other", F.col("node"))).withColumnRenamed("other", "component")
         before = now

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import licenses, line_dedup, mixing, near_vectors, packing, repetition, sharding, storage, toxicity, warc
+from tidemark.llm import licenses, line_dedup, mixing, near_vectors, ngram_join, packing, repetition, sharding, storage, toxicity, warc
 from tidemark.session import ship_package
 
 
@@ -23,6 +23,11 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixed.select("doc_id", "source", "block", "release", "deadline", "slot", "place")
 
 
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group of every document among those that share 85 percent of their four-word shingles or more."""
+    return ngram_join.near_duplicates(read(spark, data_dir, "documents"), words=4, percent=85)
+
+
 def repetition_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repetition measures of every document and whether it passes the quality rule."""
     return repetition.with_verdict(repetition.repetition_measures(read(spark, data_dir, "documents")))

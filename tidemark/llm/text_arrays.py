@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 1 << 17
+SLICE_TEXTS = 1 << 16
 _RANDOM = np.random.default_rng(20240229)
 BYTE_CODES = _RANDOM.integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 FOLDED_CODES = BYTE_CODES.copy()
@@ -116,7 +117,7 @@ def ngram_hashes(hashes: np.ndarray, bounds: np.ndarray, n: int) -> tuple[np.nda
 
 
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[TextSlice]:
-    """Cut a string column into slices of about ``limit`` bytes (a longer text is a slice of its own).
+    """Cut a string column into slices of about ``limit`` bytes and at most ``SLICE_TEXTS`` texts (a longer text is a slice of its own).
 
     A null text counts as an empty one.
     """
@@ -131,6 +132,6 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[TextSlice
     at = 0
     while at < n:
         end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + limit, side="right")) - 1)
-        end = min(end, n)
+        end = min(end, at + SLICE_TEXTS, n)
         yield TextSlice(at, data[offsets[at] : offsets[end]], offsets[at : end + 1] - offsets[at])
         at = end
