@@ -95,26 +95,28 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _compared(threshold: float, needed: int):
     distance = sqrt(2 - 2 * threshold)
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                a, b = (_unit(np.frombuffer(row[x], dtype="<f8").reshape(-1, row["size"])) for x in ("vectors_a", "vectors_b"))
-                axes = _directions(row["size"])[:, 1:]
-                collisions = np.zeros((len(a), len(b)), dtype=np.uint8)
-                for x, y in zip((a @ axes).T, (b @ axes).T, strict=True):
-                    collisions += np.abs(x[:, None] - y) <= WINDOW * distance
-                links = (collisions >= needed) & (a @ b.T >= threshold)
-                same = row["block_a"] == row["block_b"]
-                if same:
-                    np.fill_diagonal(links, False)
-                if not links.any():
-                    continue
-                ids = np.array(row["ids_a"] + row["ids_b"])
-                label = _forest(links)
-                n = np.concatenate([links @ np.array(row["copies_b"]), np.array(row["copies_a"]) @ links])
-                found = np.concatenate([links.any(axis=1), links.any(axis=0) & (not same)])
-                yield pa.RecordBatch.from_arrays([pa.array(ids[found]), pa.array(ids[label][found]), pa.array(n[found].astype(np.int64))],
-                                                 ["a", "b", "n_links"])
+    def compare(sides: pa.Table) -> pa.Table:
+        """Link counts and forest edges of two blocks, or of one with itself."""
+        rows = sides.sort_by("block").to_pylist()
+        a, b = rows[0], rows[-1]
+        x, y = (_unit(np.frombuffer(row["vectors"], dtype="<f8").reshape(-1, row["size"])) for row in (a, b))
+        axes = _directions(a["size"])[:, 1:]
+        collisions = np.zeros((len(x), len(y)), dtype=np.uint8)
+        for u, v in zip((x @ axes).T, (y @ axes).T, strict=True):
+            collisions += np.abs(u[:, None] - v) <= WINDOW * distance
+        links = (collisions >= needed) & (x @ y.T >= threshold)
+        same = len(rows) == 1
+        if same:
+            np.fill_diagonal(links, False)
+        ids = np.array(a["ids"] + b["ids"])
+        counts = np.concatenate([links @ np.array(b["copies"]), np.array(a["copies"]) @ links])
+        found = np.concatenate([links.any(axis=1), links.any(axis=0) & (not same)])
+        if found.any():
+            # Within one block a row and the column of its number are the same vector.
+            root = ids[_forest(links | np.eye(len(x), dtype=bool) if same else links)]
+        else:
+            root = ids
+        return pa.table({"a": ids[found], "b": root[found], "n_links": counts[found].astype(np.int64)})
 
     return compare
 
@@ -145,11 +147,11 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.98, recall: float = 0.
     a, b = (spans.select("label_key", "size", *(F.col(c).alias(f"{c}_{side}") for c in ("block", "low", "high"))) for side in "ab")
     meet = a.join(b, ["label_key", "size"]).where(
         (F.col("block_a") <= F.col("block_b")) & (F.col("low_a") <= F.col("high_b") + reach) & (F.col("low_b") <= F.col("high_a") + reach))
-    pairs = meet.select("size", "block_a", "block_b")
-    for side in "ab":
-        content = blocks.select(F.col("block").alias(f"block_{side}"), *(F.col(c).alias(f"{c}_{side}") for c in ("ids", "copies", "vectors")))
-        pairs = pairs.join(content, f"block_{side}")
-    found = stored(pairs.mapInArrow(_compared(threshold, needed_collisions(recall)), "a bigint, b bigint, n_links bigint"), "vector-links")
+    # One group for each pair of blocks, so that a task holds two blocks at a time.
+    sides = meet.select("block_a", "block_b", F.explode(F.array_distinct(F.array("block_a", "block_b"))).alias("block"))
+    content = blocks.select("block", "size", "ids", "copies", "vectors")
+    found = stored(sides.join(content, "block").groupBy("block_a", "block_b").applyInArrow(
+        _compared(threshold, needed_collisions(recall)), "a bigint, b bigint, n_links bigint"), "vector-links")
 
     links = found.groupBy(F.col("a").alias("rep")).agg(F.sum("n_links").alias("linked"))
     components = connected_components(found.select("a", "b")).withColumnRenamed("node", "rep")
