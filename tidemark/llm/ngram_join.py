@@ -91,13 +91,17 @@ def _sketches(grams: np.ndarray, first: np.ndarray) -> np.ndarray:
     return np.packbits(odd.reshape(n, SKETCH_BITS), axis=1).view(np.uint64)
 
 
+_LINKS = pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())]))
+_BLOCK = pa.schema([*((x, pa.int64()) for x in ("block", "first_family", "last_family", "first_size", "last_size")),
+                    *((x, pa.list_(pa.int64())) for x in ("reps", "families", "sizes")), ("grams", pa.binary()), ("links", _LINKS)])
+
+
 class _Sets:
     """A block of sets in the order of (family, size)."""
 
-    def __init__(self, row: dict, side: str):
-        self.rep, self.family = np.array(row[f"reps_{side}"]), np.array(row[f"families_{side}"])
-        self.size = np.array(row[f"sizes_{side}"])
-        self.grams = np.frombuffer(row[f"grams_{side}"], dtype="<u8")
+    def __init__(self, row: dict):
+        self.rep, self.family, self.size = (np.array(row[x]) for x in ("reps", "families", "sizes"))
+        self.grams = np.frombuffer(row["grams"], dtype="<u8")
         self.first = np.concatenate([[0], np.cumsum(self.size)])
         self.sketch = _sketches(self.grams, self.first)
 
@@ -168,8 +172,8 @@ def _keyed(words: int, percent: int):
     return keys
 
 
-def _blocked(words: int):
-    """Cut rows sorted by (family, size) into blocks with their sets."""
+def _blocked(words: int, percent: int):
+    """Cut rows sorted by (family, size) into blocks with their sets, and link the sets within each block."""
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
@@ -178,10 +182,11 @@ def _blocked(words: int):
         def block() -> pa.RecordBatch:
             nonlocal number
             number += 1
-            sizes = [len(grams) for _, _, grams in held]
-            return pa.RecordBatch.from_pydict({
-                "block": [number], "first_family": [held[0][0]], "last_family": [held[-1][0]], "reps": [[x[1] for x in held]],
-                "families": [[x[0] for x in held]], "sizes": [sizes], "grams": [b"".join(x[2].astype("<u8").tobytes() for x in held)]})
+            row = {"block": number, "first_family": held[0][0], "last_family": held[-1][0], "first_size": len(held[0][2]),
+                   "last_size": len(held[-1][2]), "reps": [x[1] for x in held], "families": [x[0] for x in held],
+                   "sizes": [len(x[2]) for x in held], "grams": np.concatenate([x[2] for x in held]).astype("<u8").tobytes()}
+            sets = _Sets(row)
+            return pa.RecordBatch.from_pylist([row | {"links": [{"a": a, "b": b} for a, b in _links(sets, sets, percent)]}], _BLOCK)
 
         for batch in batches:
             for part in text_slices(batch["text"]):
@@ -199,14 +204,10 @@ def _blocked(words: int):
 
 
 def _compared(percent: int):
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(batch.num_rows):
-                (row,) = batch.slice(at, 1).to_pylist()
-                a = _Sets(row, "a")
-                links = list(_links(a, a if row["block_a"] == row["block_b"] else _Sets(row, "b"), percent))
-                if links:
-                    yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*links, strict=True)], ["a", "b"])
+    def compare(sides: pa.Table) -> pa.Table:
+        sets = [_Sets(row) for row in sides.sort_by("block").to_pylist()]
+        links = np.array(list(_links(*sets, percent)), dtype=np.int64).reshape(-1, 2)
+        return pa.table({"a": links[:, 0], "b": links[:, 1]})
 
     return compare
 
@@ -233,16 +234,20 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_colum
     content = (rows.join(members, ["id", "text_key"]).dropDuplicates(["id", "text_key"])
                .select("family", "n", F.col("id").alias("rep"), "text"))
     ordered = content.repartitionByRange("family", "n", "rep").sortWithinPartitions("family", "n", "rep")
-    kind = ("block bigint, first_family bigint, last_family bigint, reps array<bigint>, families array<bigint>, sizes array<bigint>, "
-            "grams binary")
-    blocks = stored(ordered.mapInArrow(_blocked(words), kind), "set-blocks")
-
-    a, b = (blocks.select(*(F.col(c).alias(f"{c}_{side}") for c in blocks.columns)) for side in "ab")
-    # Blocks follow the order of families, so two of them share at most the last of one and the first of the other.
-    across = a.join(b, (F.col("last_family_a") == F.col("first_family_b")) & (F.col("block_a") < F.col("block_b")))
-    within = a.select("*", *(F.lit(None).cast(f.dataType).alias(f"{f.name}_b") if f.name != "block" else F.col("block_a").alias("block_b")
-                             for f in blocks.schema))
-    links = stored(within.union(across).mapInArrow(_compared(percent), "a bigint, b bigint"), "links")
+    kind = ("block bigint, first_family bigint, last_family bigint, first_size bigint, last_size bigint, "
+            "reps array<bigint>, families array<bigint>, sizes array<bigint>, grams binary, links array<struct<a:bigint,b:bigint>>")
+    blocks = stored(ordered.mapInArrow(_blocked(words, percent), kind), "set-blocks")
+
+    # Blocks follow the order of families and sizes, so two of them share at most the last family of one and the
+    # first of the other, and only where its sizes are near enough there is something to compare.
+    spans = blocks.select("block", "first_family", "last_family", "first_size", "last_size")
+    a, b = (spans.select(*(F.col(c).alias(f"{c}_{side}") for c in spans.columns)) for side in "ab")
+    across = a.join(b, (F.col("last_family_a") == F.col("first_family_b")) & (F.col("block_a") < F.col("block_b"))
+                    & (100 * F.col("last_size_a") >= percent * F.col("first_size_b"))).select("block_a", "block_b")
+    sides = across.withColumn("block", F.explode(F.array("block_a", "block_b")))
+    between = sides.join(blocks.select("block", "reps", "families", "sizes", "grams"), "block").groupBy("block_a", "block_b").applyInArrow(
+        _compared(percent), "a bigint, b bigint")
+    links = stored(blocks.select(F.inline("links")).union(between), "links")
 
     components = connected_components(links).withColumnRenamed("node", "id")
     of_set = sets.join(components, "id", "left").select("code", F.coalesce("component", "id").alias("component_id"))
