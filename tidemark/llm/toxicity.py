@@ -136,19 +136,20 @@ def _fit_passages(bags: WordBags, bounds: np.ndarray, known: np.ndarray, toxic:
     learned = known[bags.word] & (weight[passage] > 0)
     passage, share, word = passage[learned], share[learned], bags.word[learned]
 
-    def summed(index: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
-        return np.stack([np.bincount(index, row, n) for row in values])
+    def summed(index: np.ndarray, values: np.ndarray, at: np.ndarray, weights: np.ndarray, n: int) -> np.ndarray:
+        """For each dimension the weighted values at ``at``, summed by ``index``."""
+        return np.stack([np.bincount(index, row[at] * weights, n) for row in values])
 
     state = [rng.normal(0, 0.01, (DIMENSIONS, len(used))), rng.normal(0, 0.1, DIMENSIONS), np.array([START_BIAS])]
     state[0][0], state[1][0] = evidence[used], START_SLOPE
     moments = [(np.zeros_like(x), np.zeros_like(x)) for x in state]
     for step in range(1, epochs + 1):
         embedding, softmax, bias = state
-        words = summed(in_word, embedding[:, bucket] * per_gram, len(grams))
-        means = summed(passage, words[:, word] * share, len(toxic)) * PASSAGE_WORDS
+        words = summed(in_word, embedding, bucket, per_gram, len(grams))
+        means = summed(passage, words, word, share, len(toxic)) * PASSAGE_WORDS
         error = (_sigmoid(softmax @ means + bias) - toxic) * weight
         back = softmax[:, None] * np.bincount(word, error[passage] * share * PASSAGE_WORDS, len(grams))
-        slopes = [summed(bucket, back[:, in_word] * per_gram, len(used)), means @ error, np.array([error.sum()])]
+        slopes = [summed(bucket, back, in_word, per_gram, len(used)), means @ error, np.array([error.sum()])]
         for x, slope, (mean, square) in zip(state, slopes, moments, strict=True):
             mean += 0.1 * (slope - mean)
             square += 0.01 * (slope**2 - square)
