@@ -116,8 +116,8 @@ def ngram_hashes(hashes: np.ndarray, bounds: np.ndarray, n: int) -> tuple[np.nda
     return at, run_hashes(hashes, at, at + n)
 
 
-def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[TextSlice]:
-    """Cut a string column into slices of about ``limit`` bytes and at most ``SLICE_TEXTS`` texts (a longer text is a slice of its own).
+def text_slices(texts: pa.Array, limit: int = SLICE_BYTES, most: int = SLICE_TEXTS) -> Iterator[TextSlice]:
+    """Cut a string column into slices of about ``limit`` bytes and at most ``most`` texts (a longer text is a slice of its own).
 
     A null text counts as an empty one.
     """
@@ -132,6 +132,6 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[TextSlice
     at = 0
     while at < n:
         end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + limit, side="right")) - 1)
-        end = min(end, at + SLICE_TEXTS, n)
+        end = min(end, at + most, n)
         yield TextSlice(at, data[offsets[at] : offsets[end]], offsets[at : end + 1] - offsets[at])
         at = end

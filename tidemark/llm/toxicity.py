@@ -13,7 +13,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -183,7 +182,7 @@ def fit(texts: pa.Array, toxic: np.ndarray, prior: float = 0.5, seed: int = 5) -
     if len(set(toxic.tolist())) < 2:
         share = float(np.clip(toxic.mean(), 1e-6, 1 - 1e-6)) if len(toxic) else 0.5
         return ToxicityModel(np.zeros(BUCKETS, dtype=np.float32), float(np.log(share / (1 - share))))
-    (part,) = text_slices(texts, 1 << 62)
+    (part,) = text_slices(texts, 1 << 62, len(texts))
     bags = word_bags(part)
     doc = np.repeat(np.arange(len(part)), np.diff(bags.bounds))
     # A word of a single document says nothing about others; its n-grams do where other words share them.
@@ -216,13 +215,21 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id"
     known = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("toxic")).where("toxic in (0, 1)")
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where(F.length("text") <= SAMPLE_CHARS)
     counts = {row["toxic"]: row["count"] for row in known.groupBy("toxic").count().collect()}
-    sample = []
-    for toxic in (0, 1):
-        chosen = known.where(F.col("toxic") == toxic).dropDuplicates(["id"]).orderBy(F.xxhash64("id"), "id").limit(2 * per_class)
-        sample.append(rows.join(F.broadcast(chosen), "id").orderBy(F.xxhash64("id"), "id").limit(per_class).toPandas())
-    table = pd.concat(sample, ignore_index=True)
-    return fit(pa.array(table["text"], pa.string()), table["toxic"].to_numpy(dtype=np.int64),
-               prior=counts.get(1, 0) / max(sum(counts.values()), 1))
+    prior = counts.get(1, 0) / max(sum(counts.values()), 1)
+    chosen = [known.where(F.col("toxic") == toxic).dropDuplicates(["id"]).orderBy(F.xxhash64("id"), "id").limit(2 * per_class)
+              for toxic in (0, 1)]
+    sample = [rows.join(F.broadcast(ids), "id").orderBy(F.xxhash64("id"), "id").limit(per_class) for ids in chosen]
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [batch.select(["text", "toxic"]) for batch in batches]
+        if parts:
+            table = pa.Table.from_batches(parts)
+            model = fit(table["text"], table["toxic"].to_numpy().astype(np.int64), prior)
+            yield pa.RecordBatch.from_pydict({"weights": [model.weights.tobytes()], "bias": [model.bias]})
+
+    # The sample is bounded, so one task holds it; the driver gets the finished model only.
+    found = sample[0].union(sample[1]).coalesce(1).mapInArrow(train, "weights binary, bias double").first()
+    return ToxicityModel(np.frombuffer(found["weights"], dtype=np.float32), found["bias"]) if found else fit(pa.array([], pa.string()), np.zeros(0))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "text") -> DataFrame:
