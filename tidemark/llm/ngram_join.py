@@ -27,7 +27,6 @@ HASH_BITS = 47
 SKETCH_BITS = 1024
 BLOCK_SETS = 512
 BLOCK_NGRAMS = 1 << 18
-PAIRS_AT_ONCE = 1 << 16
 _BAND_GROWTH = 1.5
 
 
@@ -178,6 +177,7 @@ def _blocked(words: int, percent: int):
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
         held: list[tuple[int, int, np.ndarray]] = []
+        size = 0
 
         def block() -> pa.RecordBatch:
             nonlocal number
@@ -194,9 +194,10 @@ def _blocked(words: int, percent: int):
                 rows = batch.slice(part.first, len(part))
                 for i, (family, rep) in enumerate(zip(rows["family"].to_pylist(), rows["rep"].to_pylist(), strict=True)):
                     held.append((family, rep, grams[first[i] : first[i + 1]]))
-                    if len(held) >= BLOCK_SETS or sum(len(x[2]) for x in held[-8:]) * len(held) > 8 * BLOCK_NGRAMS:
+                    size += len(held[-1][2])
+                    if len(held) >= BLOCK_SETS or size >= BLOCK_NGRAMS:
                         yield block()
-                        held = []
+                        held, size = [], 0
         if held:
             yield block()
 
