@@ -30,7 +30,9 @@ from tidemark.sources import macro as macro_src
 from tidemark.sources import payloads as payload_src
 from tidemark.sources.tables import SCHEMAS, read_raw, table_path
 
-_SHARED: dict[tuple[str, str], "MarketData"] = {}
+_SHARED: dict[tuple[str, str, str], "MarketData"] = {}
+#: Part of every stage path; raise it when a derived table changes, so that older stages are not read.
+STAGE_VERSION = 2
 
 
 def _fingerprint(spark: SparkSession, data_dir: str) -> str:
@@ -60,12 +62,12 @@ class MarketData:
         root = stage_root if stage_root is not None else spark.conf.get("spark.checkpoint.dir", None)
         self.stage_dir = None
         if root:
-            self.stage_dir = os.path.join(root, "tidemark-stages", _fingerprint(spark, data_dir))
+            self.stage_dir = os.path.join(root, f"tidemark-stages-{STAGE_VERSION}", _fingerprint(spark, data_dir))
 
     @classmethod
     def shared(cls, spark: SparkSession, data_dir: str) -> "MarketData":
-        """The session's instance for ``data_dir``, so stage tables are built once per session."""
-        key = (spark.sparkContext.applicationId, data_dir)
+        """The session's instance for the present contents of ``data_dir``, so stage tables are built once for them."""
+        key = (spark.sparkContext.applicationId, data_dir, _fingerprint(spark, data_dir))
         if key not in _SHARED:
             _SHARED[key] = cls(spark, data_dir)
         return _SHARED[key]

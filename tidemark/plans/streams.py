@@ -13,6 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemark.sources.tables import table_path
 from tidemark.streaming import bars as bar_streams
 from tidemark.streaming import fundamentals as fund_stream
 
@@ -24,8 +25,8 @@ def _run_folder(spark: SparkSession, name: str) -> str:
 def bar_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert landed bar replies into a versioned bars table as a stream; returns the final table."""
     run = _run_folder(spark, "bar_upsert")
-    q = bar_streams.run_bar_upsert(spark, data_dir, os.path.join(run, "table"), os.path.join(run, "quarantine"),
-                                   os.path.join(run, "checkpoint"), file_glob="price_bars.parquet")
+    q = bar_streams.run_bar_upsert(spark, table_path(data_dir, "price_bars"), os.path.join(run, "table"),
+                                   os.path.join(run, "quarantine"), os.path.join(run, "checkpoint"))
     q.awaitTermination()
     return bar_streams.bars_table(spark, os.path.join(run, "table"))
 
@@ -33,8 +34,8 @@ def bar_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def market_snapshot_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live market snapshot maintained from streamed bar replies; returns the final snapshot."""
     run = _run_folder(spark, "snapshot")
-    q = bar_streams.run_market_snapshot(spark, data_dir, os.path.join(run, "table"), os.path.join(run, "checkpoint"),
-                                        file_glob="price_bars.parquet", processing_time=None)
+    q = bar_streams.run_market_snapshot(spark, table_path(data_dir, "price_bars"), os.path.join(run, "table"),
+                                        os.path.join(run, "checkpoint"), processing_time=None)
     q.awaitTermination()
     return bar_streams.snapshot_table(spark, os.path.join(run, "table"))
 
@@ -42,7 +43,7 @@ def market_snapshot_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def fundamentals_incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fundamentals appended ticker by ticker as payloads stream in; returns the final table."""
     run = _run_folder(spark, "fundamentals")
-    q = fund_stream.run_fundamentals_ingest(spark, data_dir, os.path.join(run, "table"), os.path.join(run, "checkpoint"),
-                                            file_glob="vendor_payloads.parquet")
+    q = fund_stream.run_fundamentals_ingest(spark, table_path(data_dir, "vendor_payloads"), os.path.join(run, "table"),
+                                            os.path.join(run, "checkpoint"))
     q.awaitTermination()
     return fund_stream.fundamentals_table(spark, os.path.join(run, "table"))
