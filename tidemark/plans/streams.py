@@ -22,11 +22,21 @@ def _run_folder(spark: SparkSession, name: str) -> str:
     return os.path.join(bar_streams.stream_folder(spark, name), uuid.uuid4().hex)
 
 
+def _landed(spark: SparkSession, data_dir: str, name: str) -> dict[str, str]:
+    """Folder and file pattern of a table: its part files, or the one file that it is."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+    status = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path)
+    if status.isDirectory():
+        return {"source_dir": table_path(data_dir, name), "file_glob": "*.parquet"}
+    return {"source_dir": data_dir, "file_glob": path.getName()}
+
+
 def bar_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert landed bar replies into a versioned bars table as a stream; returns the final table."""
     run = _run_folder(spark, "bar_upsert")
-    q = bar_streams.run_bar_upsert(spark, table_path(data_dir, "price_bars"), os.path.join(run, "table"),
-                                   os.path.join(run, "quarantine"), os.path.join(run, "checkpoint"))
+    q = bar_streams.run_bar_upsert(
+        spark, table=os.path.join(run, "table"), quarantine=os.path.join(run, "quarantine"),
+        checkpoint=os.path.join(run, "checkpoint"), **_landed(spark, data_dir, "price_bars"))
     q.awaitTermination()
     return bar_streams.bars_table(spark, os.path.join(run, "table"))
 
@@ -34,8 +44,9 @@ def bar_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def market_snapshot_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live market snapshot maintained from streamed bar replies; returns the final snapshot."""
     run = _run_folder(spark, "snapshot")
-    q = bar_streams.run_market_snapshot(spark, table_path(data_dir, "price_bars"), os.path.join(run, "table"),
-                                        os.path.join(run, "checkpoint"), processing_time=None)
+    q = bar_streams.run_market_snapshot(
+        spark, table=os.path.join(run, "table"), checkpoint=os.path.join(run, "checkpoint"), processing_time=None,
+        **_landed(spark, data_dir, "price_bars"))
     q.awaitTermination()
     return bar_streams.snapshot_table(spark, os.path.join(run, "table"))
 
@@ -43,7 +54,8 @@ def market_snapshot_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def fundamentals_incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fundamentals appended ticker by ticker as payloads stream in; returns the final table."""
     run = _run_folder(spark, "fundamentals")
-    q = fund_stream.run_fundamentals_ingest(spark, table_path(data_dir, "vendor_payloads"), os.path.join(run, "table"),
-                                            os.path.join(run, "checkpoint"))
+    q = fund_stream.run_fundamentals_ingest(
+        spark, table=os.path.join(run, "table"), checkpoint=os.path.join(run, "checkpoint"),
+        **_landed(spark, data_dir, "vendor_payloads"))
     q.awaitTermination()
     return fund_stream.fundamentals_table(spark, os.path.join(run, "table"))
