@@ -2,15 +2,19 @@
 
 Two sets that are similar enough differ in few n-grams.  The n-grams of a set are dealt into more parts than
 such a difference can touch, and each part is folded into one number by XOR, so similar sets agree in at least
-one non-empty part (pigeonhole).  The number of parts follows from a band of set sizes.  Sets that agree in a part
-belong to one family; families are compared in blocks of bounded size, where a bit sketch, in which every n-gram
-flips one bit, rules most pairs out: its Hamming distance never exceeds the true difference.  What passes is
-verified on the sets themselves, so no link is lost and none is invented.
+one non-empty part (pigeonhole).  The number of parts follows from a band of set sizes.
+
+Sets that agree in a part are compared by bit sketches, in which every n-gram flips one bit: the Hamming distance of
+two sketches never exceeds the true difference.  Sets that this connects form a family, and only within families the
+sets themselves are compared, so no link is lost and none is invented.  Both comparisons run over sorted rows in
+blocks of bounded size, which return links as a forest and never all their pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +28,10 @@ from tidemark.llm.text_arrays import TextSlice, mixed, ngram_hashes, run_hashes,
 
 #: N-grams are compared by hashes of so many bits, which leaves room for the document's number above them.
 HASH_BITS = 47
-SKETCH_BITS = 1024
-BLOCK_SETS = 512
-BLOCK_NGRAMS = 1 << 18
+SKETCH_BITS = 512
+#: Rows and bytes of sketches or n-grams from which a block is closed where a family ends; at twice that it is closed anywhere.
+BLOCK_ROWS = 8192
+BLOCK_BYTES = 1 << 21
 _BAND_GROWTH = 1.5
 
 
@@ -92,53 +97,104 @@ def _sketches(grams: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 _LINKS = pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())]))
 _BLOCK = pa.schema([*((x, pa.int64()) for x in ("block", "first_family", "last_family", "first_size", "last_size")),
-                    *((x, pa.list_(pa.int64())) for x in ("reps", "families", "sizes")), ("grams", pa.binary()), ("links", _LINKS)])
+                    *((x, pa.list_(pa.int64())) for x in ("families", "reps", "sizes")), ("content", pa.binary()), ("links", _LINKS)])
+_BLOCK_DDL = ("block bigint, first_family bigint, last_family bigint, first_size bigint, last_size bigint, families array<bigint>, "
+              "reps array<bigint>, sizes array<bigint>, content binary, links array<struct<a:bigint,b:bigint>>")
+
+
+@dataclass
+class _Rows:
+    """Sets in the order of (family, size); ``content`` holds all their n-grams in a row, or only a sketch of each."""
 
+    family: np.ndarray
+    rep: np.ndarray
+    size: np.ndarray
+    content: np.ndarray
+    whole: bool
 
-class _Sets:
-    """A block of sets in the order of (family, size)."""
+    def __len__(self) -> int:
+        return len(self.rep)
 
-    def __init__(self, row: dict):
-        self.rep, self.family, self.size = (np.array(row[x]) for x in ("reps", "families", "sizes"))
-        self.grams = np.frombuffer(row["grams"], dtype="<u8")
-        self.first = np.concatenate([[0], np.cumsum(self.size)])
-        self.sketch = _sketches(self.grams, self.first)
+    @cached_property
+    def first(self) -> np.ndarray:
+        step = self.size if self.whole else np.full(len(self), SKETCH_BITS // 64)
+        return np.concatenate([[0], np.cumsum(step)])
+
+    @cached_property
+    def sketch(self) -> np.ndarray:
+        return _sketches(self.content, self.first) if self.whole else self.content.reshape(len(self), -1)
 
     def set(self, i: int) -> np.ndarray:
-        return self.grams[self.first[i] : self.first[i + 1]]
-
-
-def _links(a: _Sets, b: _Sets, percent: int) -> Iterator[tuple[int, int]]:
-    """Links between the sets of two blocks (or of one), as a forest: none within what earlier links connect."""
-    root: dict[int, int] = {}
-
-    def find(x: int) -> int:
-        while (y := root.get(x, x)) != x:
-            root[x] = root.get(y, y)
-            x = y
-        return x
-
-    for i in range(len(a.rep)):
-        # Partners of one family whose sizes allow a link.
-        low, high = np.searchsorted(b.family, a.family[i], "left"), np.searchsorted(b.family, a.family[i], "right")
-        if a is b:
-            low = i + 1
-        sizes = b.size[low:high]
-        fit = (100 * np.minimum(sizes, a.size[i]) >= percent * np.maximum(sizes, a.size[i]))
-        j = low + np.flatnonzero(fit)
-        if not len(j):
-            continue
-        distance = np.bitwise_count(b.sketch[j] ^ a.sketch[i]).sum(axis=1, dtype=np.int64)
+        return self.content[self.first[i] : self.first[i + 1]]
+
+    def cut(self, start: int, end: int) -> _Rows:
+        return _Rows(self.family[start:end], self.rep[start:end], self.size[start:end],
+                     self.content[self.first[start] : self.first[end]], self.whole)
+
+    def __add__(self, other: _Rows) -> _Rows:
+        return _Rows(*(np.concatenate([getattr(self, x), getattr(other, x)]) for x in ("family", "rep", "size", "content")), self.whole)
+
+
+def _links(rows: _Rows, percent: int, split: int = 0, known: np.ndarray | None = None) -> np.ndarray:
+    """Links (a, b) between rows of one family, as a forest: none within what earlier links connect.
+
+    With ``split`` only rows before it are compared with rows from it on; ``known`` are links found before.
+    Rows with whole sets are linked by their similarity, others where their sketches do not rule it out.
+    """
+    names, member = np.unique(rows.rep, return_inverse=True)
+    label = np.arange(len(names))
+    found: list[tuple[int, int]] = []
+
+    def near(i: np.ndarray | int, j: np.ndarray) -> np.ndarray:
+        x, y = rows.size[i], rows.size[j]
         # |X ^ Y| <= (100 - t) / (100 + t) * (|X| + |Y|) for a similarity of t percent.
-        near = (100 + percent) * distance <= (100 - percent) * (b.size[j] + a.size[i])
-        for k in j[near][np.argsort(distance[near], kind="stable")]:
-            x, y = find(int(a.rep[i])), find(int(b.rep[k]))
-            if x == y:
+        distance = np.bitwise_count(rows.sketch[i] ^ rows.sketch[j]).sum(axis=1, dtype=np.int64)
+        return (100 * np.minimum(x, y) >= percent * np.maximum(x, y)) & ((100 + percent) * distance <= (100 - percent) * (x + y))
+
+    def connect(x: int, y: int) -> bool:
+        if label[x] == label[y]:
+            return False
+        label[label == label[y]] = label[x]
+        return True
+
+    for a, b in () if known is None else np.searchsorted(names, known):
+        connect(a, b)
+    starts = np.flatnonzero(np.append(True, rows.family[1:] != rows.family[:-1]))
+    ends = np.append(starts[1:], len(rows))
+    if not rows.whole and not split:
+        # Most families have few rows: compare neighbours of all families at once.
+        steps = 4
+        for step in range(1, steps + 1):
+            i = np.flatnonzero(rows.family[step:] == rows.family[:-step])
+            i = i[label[member[i]] != label[member[i + step]]]
+            i = i[near(i, i + step)]
+            for x, y in np.unique(np.stack([member[i], member[i + step]], axis=1), axis=0):
+                if connect(x, y):
+                    found.append((names[x], names[y]))
+        larger = ends - starts > steps + 1
+        starts, ends = starts[larger], ends[larger]
+    for start, end in zip(starts.tolist(), ends.tolist(), strict=True):
+        for i in range(start, min(end, split or end)):
+            own = label[member[max(i + 1, split) : end]]
+            j = np.flatnonzero(own != label[member[i]]) + max(i + 1, split)
+            if not len(j):
+                if not split and (label[member[i:end]] == label[member[i]]).all():
+                    break
                 continue
-            common = len(np.intersect1d(a.set(i), b.set(k), assume_unique=True))
-            if 100 * common >= percent * (a.size[i] + b.size[k] - common):
-                root[max(x, y)] = min(x, y)
-                yield int(a.rep[i]), int(b.rep[k])
+            for k in j[near(i, j)].tolist():
+                if label[member[i]] == label[member[k]]:
+                    continue
+                if rows.whole:
+                    common = len(np.intersect1d(rows.set(i), rows.set(k), assume_unique=True))
+                    if 100 * common < percent * (rows.size[i] + rows.size[k] - common):
+                        continue
+                connect(member[i], member[k])
+                found.append((rows.rep[i], rows.rep[k]))
+    return np.array(found, dtype=np.int64).reshape(-1, 2)
+
+
+def _as_structs(links: np.ndarray) -> list[dict]:
+    return [{"a": a, "b": b} for a, b in links.tolist()]
 
 
 def _signed(words: int):
@@ -147,8 +203,10 @@ def _signed(words: int):
             for part in text_slices(batch["text"]):
                 grams, first = ngram_sets(part, words)
                 rows = batch.slice(part.first, len(part))
-                yield pa.RecordBatch.from_arrays([rows["id"], rows["text_key"], pa.array(np.diff(first)), pa.array(set_codes(grams, first))],
-                                                 ["id", "text_key", "n_shingles", "code"])
+                sketches = [x.tobytes() for x in _sketches(grams, first)]
+                yield pa.RecordBatch.from_arrays(
+                    [rows["id"], rows["text_key"], pa.array(np.diff(first)), pa.array(set_codes(grams, first)), pa.array(sketches, pa.binary())],
+                    ["id", "text_key", "n_shingles", "code", "sketch"])
 
     return sign
 
@@ -172,47 +230,96 @@ def _keyed(words: int, percent: int):
 
 
 def _blocked(words: int, percent: int):
-    """Cut rows sorted by (family, size) into blocks with their sets, and link the sets within each block."""
+    """Cut rows sorted by (family, size) into blocks, link the rows within each, and keep those that other blocks may continue."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[_Rows]:
+        for batch in batches:
+            family, rep, size = (batch[x].to_numpy(zero_copy_only=False) for x in ("family", "rep", "n"))
+            if "sketch" in batch.schema.names:
+                yield _Rows(family, rep, size, np.frombuffer(b"".join(batch["sketch"].to_pylist()), dtype="<u8"), False)
+                continue
+            for part in text_slices(batch["text"]):
+                grams, first = ngram_sets(part, words)
+                at = slice(part.first, part.first + len(part))
+                yield _Rows(family[at], rep[at], np.diff(first), grams, True)
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
-        held: list[tuple[int, int, np.ndarray]] = []
-        size = 0
 
-        def block() -> pa.RecordBatch:
+        def block(rows: _Rows) -> pa.RecordBatch:
             nonlocal number
             number += 1
-            row = {"block": number, "first_family": held[0][0], "last_family": held[-1][0], "first_size": len(held[0][2]),
-                   "last_size": len(held[-1][2]), "reps": [x[1] for x in held], "families": [x[0] for x in held],
-                   "sizes": [len(x[2]) for x in held], "grams": np.concatenate([x[2] for x in held]).astype("<u8").tobytes()}
-            sets = _Sets(row)
-            return pa.RecordBatch.from_pylist([row | {"links": [{"a": a, "b": b} for a, b in _links(sets, sets, percent)]}], _BLOCK)
-
-        for batch in batches:
-            for part in text_slices(batch["text"]):
-                grams, first = ngram_sets(part, words)
-                rows = batch.slice(part.first, len(part))
-                for i, (family, rep) in enumerate(zip(rows["family"].to_pylist(), rows["rep"].to_pylist(), strict=True)):
-                    held.append((family, rep, grams[first[i] : first[i + 1]]))
-                    size += len(held[-1][2])
-                    if len(held) >= BLOCK_SETS or size >= BLOCK_NGRAMS:
-                        yield block()
-                        held, size = [], 0
-        if held:
-            yield block()
+            links = _links(rows, percent)
+            # Only the first and the last family can have rows in other blocks.
+            head = int(np.searchsorted(rows.family, rows.family[0], "right"))
+            tail = max(head, int(np.searchsorted(rows.family, rows.family[-1], "left")))
+            ends = rows.cut(0, head) + rows.cut(tail, len(rows))
+            return pa.RecordBatch.from_pylist([{
+                "block": number, "first_family": rows.family[0], "last_family": rows.family[-1], "first_size": rows.size[0],
+                "last_size": rows.size[-1], "families": ends.family, "reps": ends.rep, "sizes": ends.size,
+                "content": ends.content.astype("<u8").tobytes(), "links": _as_structs(links)}], _BLOCK)
+
+        held: list[_Rows] = []
+        n = size = 0
+        for rows in read(batches):
+            held.append(rows)
+            n, size = n + len(rows), size + rows.content.nbytes
+            if n < BLOCK_ROWS and size < BLOCK_BYTES:
+                continue
+            rows = sum(held[1:], held[0])
+            while True:
+                full = max(1, min(BLOCK_ROWS, int(np.searchsorted(rows.first, BLOCK_BYTES // 8, "right")) - 1))
+                if len(rows) <= full:
+                    break
+                last = int(np.searchsorted(rows.family, rows.family[full], "left"))
+                end = last or full
+                if not last and len(rows) < 2 * full:
+                    break
+                yield block(rows.cut(0, end))
+                rows = rows.cut(end, len(rows))
+            held, n, size = [rows], len(rows), rows.content.nbytes
+        if n:
+            yield block(sum(held[1:], held[0]))
 
     return blocks
 
 
-def _compared(percent: int):
+def _compared(percent: int, whole: bool):
+    """Link the rows of two blocks with each other, in the last family of one, which is the first of the other."""
+
     def compare(sides: pa.Table) -> pa.Table:
-        sets = [_Sets(row) for row in sides.sort_by("block").to_pylist()]
-        links = np.array(list(_links(*sets, percent)), dtype=np.int64).reshape(-1, 2)
+        rows, known = [], []
+        for side in sides.sort_by("block").to_pylist():
+            family, rep, size = (np.array(side[x], dtype=np.int64) for x in ("families", "reps", "sizes"))
+            every = _Rows(family, rep, size, np.frombuffer(side["content"], dtype="<u8"), whole)
+            shared = side["first_family"] if rows else side["last_family"]
+            rows.append(every.cut(int(np.searchsorted(family, shared, "left")), int(np.searchsorted(family, shared, "right"))))
+            known += [(x["a"], x["b"]) for x in side["links"]]
+        both = rows[0] + rows[1]
+        known = np.array(known, dtype=np.int64).reshape(-1, 2)
+        links = _links(both, percent, len(rows[0]), known[np.isin(known, both.rep).all(axis=1)])
         return pa.table({"a": links[:, 0], "b": links[:, 1]})
 
     return compare
 
 
+def _linked(rows: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links (a, b) between the rows (family, n, rep and text or sketch) of each family; large families span blocks."""
+    whole = "text" in rows.columns
+    ordered = rows.repartitionByRange("family", "n", "rep").sortWithinPartitions("family", "n", "rep")
+    blocks = stored(ordered.mapInArrow(_blocked(words, percent), _BLOCK_DDL), "blocks")
+
+    # Blocks follow the order of families and sizes, so two of them share at most the last family of one and the
+    # first of the other, and only where its sizes are near enough there is something to compare.
+    spans = blocks.select("block", "first_family", "last_family", "first_size", "last_size")
+    a, b = (spans.select(*(F.col(c).alias(f"{c}_{side}") for c in spans.columns)) for side in "ab")
+    across = a.join(b, (F.col("last_family_a") == F.col("first_family_b")) & (F.col("block_a") < F.col("block_b"))
+                    & (100 * F.col("last_size_a") >= percent * F.col("first_size_b"))).select("block_a", "block_b")
+    sides = across.withColumn("block", F.explode(F.array("block_a", "block_b")))
+    between = sides.join(blocks, "block").groupBy("block_a", "block_b").applyInArrow(_compared(percent, whole), "a bigint, b bigint")
+    return stored(blocks.select(F.inline("links")).union(between), "links")
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """For each row of ``docs`` its id, ``n_shingles`` and ``component_id``, the smallest id reachable by links.
 
@@ -222,33 +329,19 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_colum
     """
     text = F.coalesce(text_column, F.lit(""))
     rows = docs.select(F.col(id_column).cast("bigint").alias("id"), text.alias("text"), F.xxhash64(text).alias("text_key"))
-    signed = stored(rows.mapInArrow(_signed(words), "id bigint, text_key bigint, n_shingles bigint, code bigint"), "shingle-sets")
+    signed = stored(rows.mapInArrow(_signed(words), "id bigint, text_key bigint, n_shingles bigint, code bigint, sketch binary"), "shingle-sets")
+    sets = signed.where("id is not null and n_shingles > 0").groupBy("code").agg(
+        F.min(F.struct("id", "text_key", F.col("n_shingles").alias("n"), "sketch")).alias("kept")).select("code", "kept.*")
 
     keys = rows.where("id is not null").select("text").mapInArrow(_keyed(words, percent), "key bigint, code bigint")
-    leader = F.first("code").over(Window.partitionBy("key").orderBy("code"))
-    alike = keys.withColumn("leader", leader).where("code <> leader").select(F.col("leader").alias("a"), F.col("code").alias("b")).distinct()
-    families = connected_components(stored(alike, "alike")).select(F.col("node").alias("code"), F.col("component").alias("family"))
+    of_key = Window.partitionBy("key")
+    shared = keys.withColumn("alone", F.min("code").over(of_key) == F.max("code").over(of_key)).where("not alone")
+    alike = _linked(shared.join(sets, "code").select(F.col("key").alias("family"), "n", F.col("code").alias("rep"), "sketch"), words, percent)
+    families = connected_components(alike).select(F.col("node").alias("code"), F.col("component").alias("family"))
 
-    sets = signed.where("id is not null and n_shingles > 0").groupBy("code").agg(
-        F.min(F.struct("id", "text_key")).alias("kept"), F.first("n_shingles").alias("n")).select("code", "kept.id", "kept.text_key", "n")
     members = sets.join(families, "code").select("id", "text_key", "n", "family")
-    content = (rows.join(members, ["id", "text_key"]).dropDuplicates(["id", "text_key"])
-               .select("family", "n", F.col("id").alias("rep"), "text"))
-    ordered = content.repartitionByRange("family", "n", "rep").sortWithinPartitions("family", "n", "rep")
-    kind = ("block bigint, first_family bigint, last_family bigint, first_size bigint, last_size bigint, "
-            "reps array<bigint>, families array<bigint>, sizes array<bigint>, grams binary, links array<struct<a:bigint,b:bigint>>")
-    blocks = stored(ordered.mapInArrow(_blocked(words, percent), kind), "set-blocks")
-
-    # Blocks follow the order of families and sizes, so two of them share at most the last family of one and the
-    # first of the other, and only where its sizes are near enough there is something to compare.
-    spans = blocks.select("block", "first_family", "last_family", "first_size", "last_size")
-    a, b = (spans.select(*(F.col(c).alias(f"{c}_{side}") for c in spans.columns)) for side in "ab")
-    across = a.join(b, (F.col("last_family_a") == F.col("first_family_b")) & (F.col("block_a") < F.col("block_b"))
-                    & (100 * F.col("last_size_a") >= percent * F.col("first_size_b"))).select("block_a", "block_b")
-    sides = across.withColumn("block", F.explode(F.array("block_a", "block_b")))
-    between = sides.join(blocks.select("block", "reps", "families", "sizes", "grams"), "block").groupBy("block_a", "block_b").applyInArrow(
-        _compared(percent), "a bigint, b bigint")
-    links = stored(blocks.select(F.inline("links")).union(between), "links")
+    content = rows.join(members, ["id", "text_key"]).dropDuplicates(["id", "text_key"])
+    links = _linked(content.select("family", "n", F.col("id").alias("rep"), "text"), words, percent)
 
     components = connected_components(links).withColumnRenamed("node", "id")
     of_set = sets.join(components, "id", "left").select("code", F.coalesce("component", "id").alias("component_id"))
