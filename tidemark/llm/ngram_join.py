@@ -29,6 +29,8 @@ from tidemark.llm.text_arrays import TextSlice, mixed, ngram_hashes, run_hashes,
 #: N-grams are compared by hashes of so many bits, which leaves room for the document's number above them.
 HASH_BITS = 47
 SKETCH_BITS = 512
+#: Part keys have 48 bits, which shuffle smaller; a chance agreement costs one comparison of sketches.
+KEY_MASK = np.uint64(0xFFFF_FFFF_FFFF_0000)
 #: Rows and bytes of sketches or n-grams from which a block is closed where a family ends; at twice that it is closed anywhere.
 BLOCK_ROWS = 8192
 BLOCK_BYTES = 1 << 21
@@ -79,11 +81,14 @@ def part_keys(grams: np.ndarray, percent: int) -> np.ndarray:
         part = (grams >> np.uint64(8)) * np.uint64(parts) >> np.uint64(HASH_BITS - 8)
         starts = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
         number, folded = part[starts], np.bitwise_xor.reduceat(mixed(grams + np.uint64(1)), starts)
-        if parts - len(starts) > spare:
+        extra = spare - (parts - len(starts))
+        if extra < 0:
             # With more empty parts than are spare, these count as parts to agree in, too.
             empty = np.setdiff1d(np.arange(parts, dtype=np.uint64), number)
             number, folded = np.append(number, empty), np.append(folded, np.zeros(len(empty), dtype=np.uint64))
-        out.append(mixed(folded ^ mixed(number + np.uint64(band << 40) + np.uint64(1))))
+        keys = np.sort(mixed(folded ^ mixed(number + np.uint64(band << 40) + np.uint64(1))) & KEY_MASK)
+        # Similar sets agree in more parts than are extra, so each can do without that many of its last keys.
+        out.append(keys[: len(keys) - max(0, extra)])
     return np.concatenate(out or [np.zeros(0, dtype=np.uint64)]).view(np.int64)
 
 
@@ -222,9 +227,9 @@ def _keyed(words: int, percent: int):
                     if first[i] < first[i + 1] and code not in seen:
                         seen.add(code)
                         found.append(part_keys(grams[first[i] : first[i + 1]], percent))
-                        codes.append(np.full(len(found[-1]), code))
+                        codes.append(np.full(len(found[-1]), code >> 16 & (1 << 48) - 1))
                 if found:
-                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found)), pa.array(np.concatenate(codes))], ["key", "code"])
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found)), pa.array(np.concatenate(codes))], ["key", "short_code"])
 
     return keys
 
@@ -333,10 +338,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_colum
     sets = signed.where("id is not null and n_shingles > 0").groupBy("code").agg(
         F.min(F.struct("id", "text_key", F.col("n_shingles").alias("n"), "sketch")).alias("kept")).select("code", "kept.*")
 
-    keys = rows.where("id is not null").select("text").mapInArrow(_keyed(words, percent), "key bigint, code bigint")
+    keys = rows.where("id is not null").select("text").mapInArrow(_keyed(words, percent), "key bigint, short_code bigint")
     of_key = Window.partitionBy("key")
-    shared = keys.withColumn("alone", F.min("code").over(of_key) == F.max("code").over(of_key)).where("not alone")
-    alike = _linked(shared.join(sets, "code").select(F.col("key").alias("family"), "n", F.col("code").alias("rep"), "sketch"), words, percent)
+    shared = keys.withColumn("alone", F.min("short_code").over(of_key) == F.max("short_code").over(of_key)).where("not alone")
+    sketches = sets.withColumn("short_code", F.shiftrightunsigned("code", 16))
+    alike = _linked(shared.join(sketches, "short_code").select(F.col("key").alias("family"), "n", F.col("code").alias("rep"), "sketch"),
+                    words, percent)
     families = connected_components(alike).select(F.col("node").alias("code"), F.col("component").alias("family"))
 
     members = sets.join(families, "code").select("id", "text_key", "n", "family")
