@@ -6,6 +6,8 @@ needed in a second pass are a handful of scalars, never the data itself.
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -302,17 +304,16 @@ def series_coverage(bars: DataFrame) -> DataFrame:
 AUDIT_CHECKS = ["exists", "readable", "non_empty", "key_columns", "duplicate_rows", "key_nulls"]
 
 
-def table_contract_audit(spark: SparkSession, tables: dict[str, str], keys: dict[str, list[str]], reader) -> DataFrame:
+def table_contract_audit(spark: SparkSession, tables: dict[str, str], keys: dict[str, list[str]]) -> DataFrame:
     """Check each table against its contract and return one finding per (table, check).
 
-    ``tables`` maps names to paths; ``reader(name)`` returns the table as a
-    DataFrame.  Checks, in order: exists, readable, non_empty, key_columns,
-    duplicate_rows and key_nulls.  After a failed exists or readable check the
-    later checks are skipped.  Each table costs one aggregate pass plus one
+    ``tables`` maps names to paths.  Each table is read with the columns that its
+    files have, so an absent key column shows.  Checks, in order: exists, readable,
+    non_empty, key_columns, duplicate_rows and key_nulls.  After a failed exists or
+    readable check the later checks are skipped; a file that breaks off while it is
+    read is not readable either.  Each table costs one aggregate pass plus one
     distinct count; only the resulting numbers reach the driver.
     """
-    from py4j.protocol import Py4JJavaError
-
     findings: list[tuple[str, str, str, int | None]] = []
     jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     hconf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -320,34 +321,27 @@ def table_contract_audit(spark: SparkSession, tables: dict[str, str], keys: dict
         p = jvm_path(path)
         exists = bool(p.getFileSystem(hconf).exists(p))
         findings.append((name, "exists", "pass" if exists else "fail", None))
-        df = None
-        if exists:
-            try:
-                df = reader(name)
-                df.schema  # forces the footer read
-                readable = True
-            except (Py4JJavaError, Exception):
-                readable = False
-            findings.append((name, "readable", "pass" if readable else "fail", None))
-        else:
-            readable = False
-            findings.append((name, "readable", "skipped", None))
-        if not (exists and readable):
-            for check in AUDIT_CHECKS[2:]:
-                findings.append((name, check, "skipped", None))
+        if not exists:
+            findings += [(name, check, "skipped", None) for check in AUDIT_CHECKS[1:]]
             continue
         wanted = keys.get(name, [])
-        have_keys = all(k in df.columns for k in wanted)
-        present_keys = [k for k in wanted if k in df.columns]
-        key_null = F.lit(False)
-        for k in present_keys:
-            key_null = key_null | F.col(k).isNull()
-        stats = df.agg(F.count(F.lit(1)).alias("rows"), F.count_if(key_null).alias("key_nulls")).first()
-        distinct = df.distinct().count()
-        rows, nulls = int(stats["rows"]), int(stats["key_nulls"])
-        findings.append((name, "non_empty", "pass" if rows > 0 else "fail", None))
-        findings.append((name, "key_columns", "pass" if have_keys else "fail", None))
-        dups = rows - distinct
-        findings.append((name, "duplicate_rows", "pass" if dups == 0 else "fail", dups))
-        findings.append((name, "key_nulls", "warn" if nulls > 0 else "pass", nulls))
+        try:
+            df = spark.read.parquet(path)
+            key_null = F.lit(False)
+            for k in wanted:
+                if k in df.columns:
+                    key_null = key_null | F.col(k).isNull()
+            rows, nulls = df.agg(F.count(F.lit(1)), F.count_if(key_null)).first()
+            dups = rows - df.distinct().count()
+        except (PySparkException, Py4JJavaError):
+            findings.append((name, "readable", "fail", None))
+            findings += [(name, check, "skipped", None) for check in AUDIT_CHECKS[2:]]
+            continue
+        findings += [
+            (name, "readable", "pass", None),
+            (name, "non_empty", "pass" if rows > 0 else "fail", None),
+            (name, "key_columns", "pass" if set(wanted) <= set(df.columns) else "fail", None),
+            (name, "duplicate_rows", "pass" if dups == 0 else "fail", dups),
+            (name, "key_nulls", "warn" if nulls > 0 else "pass", nulls),
+        ]
     return spark.createDataFrame(findings, "table_name string, check_name string, severity string, detail bigint")

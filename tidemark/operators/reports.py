@@ -90,15 +90,14 @@ def vix_regime_returns(analysis: DataFrame) -> DataFrame:
     g = rows.groupBy("vix_regime", "ticker").agg(
         F.round(F.avg("return_pct"), 3).alias("avg_return"), F.count(F.lit(1)).alias("_n")
     )
-    # The grouped table has at most three rows per ticker, so these global windows stay small.
-    everything = Window.partitionBy()
-    per_regime = Window.partitionBy("vix_regime")
-    tickers = F.size(F.collect_set("ticker").over(everything))
-    return g.select(
+    # One row per regime, so this side of the join is small whatever the number of tickers.
+    days = g.groupBy(F.col("vix_regime").alias("_regime")).agg(F.sum("_n").alias("_days"))
+    tickers = g.agg(F.count_distinct("ticker")).scalar()
+    return g.join(F.broadcast(days), F.col("vix_regime").eqNullSafe(F.col("_regime"))).select(
         "vix_regime",
         "ticker",
         "avg_return",
-        (F.sum("_n").over(per_regime) / tickers).alias("days_per_stock"),
+        (F.col("_days") / tickers).alias("days_per_stock"),
     )
 
 
