@@ -28,11 +28,12 @@ def without_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep lines of 30 characters or more that ten documents share in the first of them alone.
+    """Keep lines that documents share in the first of them alone: those of over 50 words, and others that ten share.
 
-    Shorter lines recur by chance.  Documents with nothing left go; those that were empty before stay.
+    Lines of less than 30 characters recur by chance and stay.  Documents with nothing left go; those that were
+    empty before stay.
     """
-    cut = line_dedup.drop_common_lines(docs, min_docs=10, min_chars=30, keep_first=True)
+    cut = line_dedup.drop_common_lines(docs, min_docs=10, min_chars=30, keep_first=True, long_words=50)
     cut = cut.where((F.col("n_dropped") == 0) | (F.btrim("text", F.lit(line_dedup.BLANKS)) != ""))
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)

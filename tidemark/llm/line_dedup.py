@@ -14,36 +14,49 @@ from tidemark.llm.storage import stored
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 BLANKS = " \t\n\x0b\x0c\r"
+WORD = r"[^\x20\x09-\x0D]+"
 
 
 def _lines(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n")
 
 
-def line_keys(docs: DataFrame, id_column: str, text_column: str, min_chars: int) -> DataFrame:
-    """(id, text_key, pos, key) of every line of at least ``min_chars`` characters, blanks at the ends aside."""
+def line_keys(docs: DataFrame, id_column: str, text_column: str, min_chars: int, long_words: int | None = None) -> DataFrame:
+    """(id, text_key, pos, key, is_long) of every line of at least ``min_chars`` characters, blanks at the ends aside.
+
+    A long line has more than ``long_words`` words; without that number none is long.
+    """
     folded = F.translate(F.coalesce(text_column, F.lit("")), UPPER, LOWER)
     keys = F.transform(F.split(folded, "\n"), lambda line: F.btrim(line, F.lit(BLANKS)))
-    keys = F.transform(keys, lambda line: F.when(F.length(line) >= min_chars, F.xxhash64(line)))
-    rows = docs.select(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_key"), F.posexplode(keys).alias("pos", "key"))
-    return rows.where("key is not null")
+
+    def is_long(line: Column) -> Column:
+        if long_words is None:
+            return F.lit(False)
+        # So many words need one character each and one between them.
+        return (F.length(line) > 2 * long_words) & (F.regexp_count(line, F.lit(WORD)) > long_words)
+
+    keys = F.transform(keys, lambda line: F.when(
+        F.length(line) >= min_chars, F.struct(F.xxhash64(line).alias("key"), is_long(line).alias("is_long"))))
+    rows = docs.select(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_key"), F.posexplode(keys).alias("pos", "line"))
+    return rows.where("line is not null").select("id", "text_key", "pos", "line.key", "line.is_long")
 
 
 def dropped_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", min_docs: int = 10,
-                  min_chars: int = 1, keep_first: bool = False) -> DataFrame:
+                  min_chars: int = 1, keep_first: bool = False, long_words: int | None = None) -> DataFrame:
     """For each document that loses lines: id, text_key, n_dropped and ``dropped``, a map from 64-line words to bits.
 
     A line goes when at least ``min_docs`` documents hold it; with ``keep_first`` it stays at its first place,
-    in the order of ids.
+    in the order of ids.  Of lines with more than ``long_words`` words, two documents are enough.
     """
-    lines = stored(line_keys(docs, id_column, text_column, min_chars), "line-keys")
+    lines = stored(line_keys(docs, id_column, text_column, min_chars, long_words), "line-keys")
     ranged = lines.repartitionByRange("key", "id", "text_key").sortWithinPartitions("key", "id", "text_key", "pos")
-    in_document = ranged.groupBy("key", "id", "text_key").agg(F.min("pos").alias("pos"))
-    measures = [F.count("*").alias("docs")]
+    in_document = ranged.groupBy("key", "id", "text_key").agg(F.min("pos").alias("pos"), F.first("is_long").alias("is_long"))
+    measures = [F.count("*").alias("docs"), F.first("is_long").alias("is_long")]
     if keep_first:
         measures.append(F.min(F.struct("id", "text_key", "pos")).alias("first"))
-    common = in_document.groupBy("key").agg(*measures).where(F.col("docs") >= min_docs)
-    hits = lines.join(common, "key")
+    common = in_document.groupBy("key").agg(*measures).where(
+        (F.col("docs") >= min_docs) | (F.col("is_long") & (F.col("docs") >= 2))).drop("is_long")
+    hits = lines.drop("is_long").join(common, "key")
     if keep_first:
         hits = hits.where(~F.struct("id", "text_key", "pos").eqNullSafe(F.col("first")))
     # Rows that are equal in id and text lose the same lines, counted once.
@@ -55,7 +68,7 @@ def dropped_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str =
 
 
 def drop_common_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", min_docs: int = 10,
-                      min_chars: int = 1, keep_first: bool = False) -> DataFrame:
+                      min_chars: int = 1, keep_first: bool = False, long_words: int | None = None) -> DataFrame:
     """All rows and columns of ``docs``, the text without its common lines, with ``n_lines`` and ``n_dropped``.
 
     Lines are compared without regard to A-Z case and to blanks at their ends.  A null or empty text is one
@@ -63,7 +76,7 @@ def drop_common_lines(docs: DataFrame, id_column: str = "doc_id", text_column: s
     text.  Existing ``n_lines`` and ``n_dropped`` are replaced.
     """
     docs = docs.drop("n_lines", "n_dropped")
-    dropped = dropped_lines(docs, id_column, text_column, min_docs, min_chars, keep_first).select(
+    dropped = dropped_lines(docs, id_column, text_column, min_docs, min_chars, keep_first, long_words).select(
         F.col("id").alias("_id"), F.col("text_key").alias("_key"), F.col("n_dropped").alias("_n"), F.col("dropped").alias("_dropped"))
     lines = _lines(F.col(text_column))
 
