@@ -88,16 +88,31 @@ def test_shards_hold_every_row_once(docs):
     assert all(v == list(range(len(v))) for v in slots.values()) and max(map(len, slots.values())) - min(map(len, slots.values())) <= 1
 
 
-def test_mix_stays_within_one_block(docs):
-    shares = mixing.quotas([5, 3, 1.5, 0.5], 100)
-    order = [0] * 100
-    for source, places in enumerate(mixing.one_cycle(shares)):
-        for slot, release, deadline in places:
-            assert release <= slot < deadline
-            order[slot] = source
-    for t in range(1, 101):
-        assert all(abs(order[:t].count(k) - t * n / 100) < 1 for k, n in enumerate(shares))
-    found = mixing.mix_sources(docs, block_rows=2, cycle_slots=10)
+@pytest.mark.parametrize("weights", [[5, 3, 1.5, 0.5], [19**0.5, *[1] * 19], [1, 1, 1], [2**0.5, 3**0.5, 1e-4]])
+def test_mix_stays_within_one_block_of_the_weights(weights):
+    # The first source to run out does so at the end, so the weights hold all the way.
+    blocks = [max(1, int(20_000 * w / sum(weights))) for w in weights]
+    slots = mixing.schedule(blocks, weights)
+    n, share = np.zeros(len(weights)), np.array(weights) / sum(weights)
+    whole = int(min(b / w for b, w in zip(blocks, weights, strict=True)) * sum(weights))
+    for slot, (source, block, release, deadline) in enumerate(zip(*slots.values(), strict=True)):
+        assert release <= slot < deadline and block == n[source]
+        n[source] += 1
+        assert slot >= whole or (abs(n - (slot + 1) * share) < 1 + 1e-5).all()
+    assert n.tolist() == blocks
+
+
+def test_mix_goes_on_without_sources_that_run_out():
+    slots = mixing.schedule([10, 400, 200, 7, 0], [1, 2, 1, 0, 1])
+    order = np.array(slots["source"])
+    assert np.bincount(order).tolist() == [10, 400, 200, 7]
+    assert set(order[-7:]) == {3} and set(order[:38]) == {0, 1, 2} and 0 not in order[41:]
+    rest = order[41:600]
+    assert all(abs((rest[:t] == 1).sum() - t * 2 / 3) < 2 for t in range(len(rest)))
+
+
+def test_mix_places_every_row(docs):
+    found = mixing.mix_sources(docs, block_rows=2)
     assert found.count() == docs.count() and found.columns.count("block") == 1
     assert found.select("source", "block", "slot").distinct().count() == found.select("slot").distinct().count()
 

@@ -1,83 +1,95 @@
 """Interleave the sources of a corpus so that every stretch of it holds them by their target weights.
 
-Rows are grouped into blocks of one source.  Block i of a source of weight w is released at i / w and
-due by (i + 1) / w, and each slot of the schedule goes to the released block with the earliest deadline
-(Pfair scheduling).  So at any point a source is less than one block away from its share.  With whole-number
-quotas the schedule repeats after a cycle; only one cycle is worked out, and rows look up their slot in it.
+Rows are grouped into blocks of one source.  Were blocks divisible, all sources would advance at once, each at the rate
+of its weight.  A block is released when its source would begin it in this way and due when it would be done, and each
+slot of the schedule goes to the released block with the earliest deadline (Pfair scheduling).  So at any point a source
+is less than one block away from its share, however long the corpus is.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Mapping
+from array import array
+from collections.abc import Iterator, Mapping
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BLOCK_ROWS = 64
-CYCLE_SLOTS = 1000
-
-
-def quotas(weights: list[float], slots: int) -> list[int]:
-    """Whole-number shares of ``slots`` by largest remainder, one at least for each."""
-    slots = max(slots, len(weights))
-    exact = [w / sum(weights) * (slots - len(weights)) for w in weights]
-    whole = [1 + int(x) for x in exact]
-    for at in sorted(range(len(exact)), key=lambda k: int(exact[k]) - exact[k])[: slots - sum(whole)]:
-        whole[at] += 1
-    return whole
-
-
-def one_cycle(shares: list[int]) -> list[list[tuple[int, int, int]]]:
-    """For each source, the (slot, release, deadline) of its blocks in a cycle of ``sum(shares)`` slots."""
-    slots = sum(shares)
-    releases = [[] for _ in range(slots)]
-    for source, n in enumerate(shares):
-        for i in range(n):
-            releases[i * slots // n].append((-(-(i + 1) * slots // n), source, i))
-    placed = [[(0, 0, 0)] * n for n in shares]
-    ready: list[tuple[int, int, int]] = []
-    for slot, released in enumerate(releases):
-        for block in released:
-            heapq.heappush(ready, block)
-        deadline, source, i = heapq.heappop(ready)
-        placed[source][i] = (slot, i * slots // shares[source], deadline)
-    return placed
-
-
-def phases(blocks: list[int], weights: list[float], cycle_slots: int) -> list[dict]:
-    """Until a source runs out the mix keeps its weights; then the others go on by theirs, from a new cycle.
-
-    Sources without a weight follow when all others are used up, in proportion to their sizes.
+#: Targets are whole numbers of such parts of a block, so that releases and deadlines are exact.
+PARTS = 1 << 20
+
+
+def targets(blocks: list[int], weights: list[float]) -> list[list[tuple[int, int, int, int]]]:
+    """For each source its spans of constant rate: (start, length, parts before, parts in the span), all in parts.
+
+    Until a source runs out the mix keeps its weights; then the others go on by theirs.  Sources without a weight
+    follow when all others are used up, in proportion to their sizes.
     """
-    left, first, out = list(blocks), 0, []
+    left, start = [n * PARTS for n in blocks], 0
+    spans: list[list[tuple[int, int, int, int]]] = [[] for _ in blocks]
     while any(left):
-        live = [k for k, n in enumerate(left) if n and weights[k] > 0]
-        share = weights if live else left
-        live = live or [k for k, n in enumerate(left) if n]
-        cycle = one_cycle(quotas([share[k] for k in live], cycle_slots))
-        slots = sum(map(len, cycle))
-        ends = [(left[k] - 1) // len(c) * slots + c[(left[k] - 1) % len(c)][0] + 1 for k, c in zip(live, cycle)]
-        length = min(ends)
-        for k, c in zip(live, cycle):
-            n = length // slots * len(c) + sum(slot < length % slots for slot, _, _ in c)
-            out.append({"source": k, "from_block": blocks[k] - left[k], "blocks": n, "first": first, "slots": slots, "cycle": c})
-            left[k] -= n
-        first += length
+        weighted = [k for k, n in enumerate(left) if n and weights[k] > 0]
+        rate = {k: weights[k] for k in weighted} or {k: n for k, n in enumerate(left) if n}
+        first_out = min(rate, key=lambda k: left[k] / rate[k])
+        time = left[first_out] / rate[first_out]
+        parts = {k: left[k] if k == first_out else min(left[k], round(rate[k] * time)) for k in rate}
+        length = sum(parts.values())
+        for k, n in parts.items():
+            if n:
+                spans[k].append((start, length, blocks[k] * PARTS - left[k], n))
+                left[k] -= n
+        start += length
+    return spans
+
+
+def windows(spans: list[tuple[int, int, int, int]]) -> Iterator[tuple[int, int]]:
+    """Release and deadline of each block of a source in turn."""
+    done, release = 0, spans[0][0] // PARTS if spans else 0
+    for start, length, before, parts in spans:
+        while done + PARTS <= before + parts:
+            done += PARTS
+            end, unit = start * parts + (done - before) * length, parts * PARTS
+            yield release, -(-end // unit)
+            release = end // unit
+
+
+def schedule(blocks: list[int], weights: list[float]) -> dict[str, array]:
+    """``source``, ``block`` of the source, ``release`` and ``deadline`` of every slot."""
+    turns = [enumerate(windows(spans)) for spans in targets(blocks, weights)]
+    out = {name: array("q") for name in ("source", "block", "release", "deadline")}
+    waiting: list[tuple[int, int, int, int]] = []
+    ready: list[tuple[int, int, int, int]] = []
+
+    def wait(source: int) -> None:
+        for block, (release, deadline) in turns[source]:
+            heapq.heappush(waiting, (release, deadline, source, block))
+            return
+
+    for source in range(len(blocks)):
+        wait(source)
+    for slot in range(sum(blocks)):
+        while waiting and waiting[0][0] <= slot:
+            release, deadline, source, block = heapq.heappop(waiting)
+            heapq.heappush(ready, (deadline, source, block, release))
+        deadline, source, block, release = heapq.heappop(ready)
+        for name, value in zip(out, (source, block, release, deadline), strict=True):
+            out[name].append(value)
+        wait(source)
     return out
 
 
 def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = None, source_column: str = "source",
-                id_column: str = "doc_id", text_column: str = "text", block_rows: int = BLOCK_ROWS,
-                cycle_slots: int = CYCLE_SLOTS) -> DataFrame:
+                id_column: str = "doc_id", text_column: str = "text", block_rows: int = BLOCK_ROWS) -> DataFrame:
     """All rows of ``docs`` with their place in the mix; sort by ``slot`` and ``place`` to read it.
 
     Added columns (replaced where they exist): ``block`` of the source, ``release``, ``deadline`` and ``slot``
     of the block in the schedule, and ``place``, a random number that orders the rows of a block.  Without
     ``weights`` a source weighs the square root of its row count, which lifts small sources.  Rows are neither
     dropped nor repeated.  A null source counts as one source; null ids are dealt by their text; rows that are
-    equal in id and text share a block.  An empty table stays empty.  Sources are named corpora: their
-    number, not that of rows, sizes what the driver works out.
+    equal in id and text share a block.  An empty table stays empty.  The driver works out one slot for each
+    block of rows.
     """
     added = ("block", "release", "deadline", "slot", "place")
     docs = docs.drop(*added)
@@ -87,24 +99,19 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = No
     kind = docs.schema[source_column].dataType.simpleString()
     n_blocks = [-(-n // block_rows) for _, n in sizes]
     weight = [n**0.5 if weights is None else max(0.0, float(weights.get(name, 0))) for name, n in sizes]
-    plan = phases(n_blocks, weight, cycle_slots)
-    spans = [(sizes[p["source"]][0], n_blocks[p["source"]], p["from_block"], p["from_block"] + p["blocks"], at, p["first"], p["slots"],
-              len(p["cycle"])) for at, p in enumerate(plan)]
-    cycles = [(at, i, *times) for at, p in enumerate(plan) for i, times in enumerate(p["cycle"])]
-    span = spark.createDataFrame(spans, f"_name {kind}, _blocks bigint, _from bigint, _to bigint, _span int, _first bigint, _slots bigint, _quota bigint")
-    cycle = spark.createDataFrame(cycles, "_span int, _turn bigint, _slot bigint, _release bigint, _deadline bigint")
+    slots = schedule(n_blocks, weight)
+    slots = spark.createDataFrame(pa.table({"_slot": pa.array(range(sum(n_blocks)), pa.int64()),
+                                            **{f"_{name}": pa.array(values, pa.int64()) for name, values in slots.items()}}))
+    names = spark.createDataFrame([(name, k, n) for k, ((name, _), n) in enumerate(zip(sizes, n_blocks, strict=True))],
+                                  f"_name {kind}, _source bigint, _blocks bigint")
 
     key = F.when(F.col(id_column).isNull(), F.xxhash64(text_column)).otherwise(F.xxhash64(id_column))
-    number = F.pmod(F.col("_key"), F.col("_blocks"))
-    since = F.col("_first") + F.floor((F.col("block") - F.col("_from")) / F.col("_quota")) * F.col("_slots")
     return (docs.withColumn("_key", key)
-            .join(F.broadcast(span), source.eqNullSafe(F.col("_name")) & (number >= F.col("_from")) & (number < F.col("_to")))
-            .withColumn("block", number)
-            .withColumn("_turn", (F.col("block") - F.col("_from")) % F.col("_quota"))
-            .join(F.broadcast(cycle), ["_span", "_turn"])
-            .select(*(docs[c] for c in docs.columns), "block", (since + F.col("_release")).alias("release"),
-                    (since + F.col("_deadline")).alias("deadline"), (since + F.col("_slot")).alias("slot"),
-                    F.xxhash64("_key", F.lit(1)).alias("place")))
+            .join(F.broadcast(names), source.eqNullSafe(F.col("_name")))
+            .withColumn("_block", F.pmod("_key", "_blocks"))
+            .join(F.broadcast(slots), ["_source", "_block"])
+            .select(*(docs[c] for c in docs.columns), F.col("_block").alias("block"), F.col("_release").alias("release"),
+                    F.col("_deadline").alias("deadline"), F.col("_slot").alias("slot"), F.xxhash64("_key", F.lit(1)).alias("place")))
 
 
 def in_mixed_order(mixed: DataFrame) -> DataFrame:
