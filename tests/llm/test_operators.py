@@ -117,6 +117,14 @@ def test_mix_places_every_row(docs):
     assert found.select("source", "block", "slot").distinct().count() == found.select("slot").distinct().count()
 
 
+def test_mix_blocks_hold_equal_row_counts(spark):
+    rows = [(i if i < 900 else None if i < 950 else 7, f"text {min(i, 900)}", None if i % 3 else "a") for i in range(1000)]
+    found = mixing.mix_sources(spark.createDataFrame(rows, "doc_id bigint, text string, source string")).collect()
+    sizes = Counter((row.source, row.block) for row in found)
+    assert sizes == {("a", 5): 334 - 5 * 64, (None, 10): 666 - 10 * 64} | {("a", i): 64 for i in range(5)} | {(None, i): 64 for i in range(10)}
+    assert Counter((x.doc_id, x.text, x.source) for x in found) == Counter(rows)
+
+
 def test_toxicity_of_unseen_spellings(spark):
     clean = [sentence(i, 60) for i in range(150)]
     # The insults are made up for the test.

@@ -13,12 +13,14 @@ from array import array
 from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK_ROWS = 64
 #: Targets are whole numbers of such parts of a block, so that releases and deadlines are exact.
 PARTS = 1 << 20
+#: Each source is numbered in so many buckets at once.
+BUCKETS = 2048
 
 
 def targets(blocks: list[int], weights: list[float]) -> list[list[tuple[int, int, int, int]]]:
@@ -87,28 +89,39 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = No
     Added columns (replaced where they exist): ``block`` of the source, ``release``, ``deadline`` and ``slot``
     of the block in the schedule, and ``place``, a random number that orders the rows of a block.  Without
     ``weights`` a source weighs the square root of its row count, which lifts small sources.  Rows are neither
-    dropped nor repeated.  A null source counts as one source; null ids are dealt by their text; rows that are
-    equal in id and text share a block.  An empty table stays empty.  The driver works out one slot for each
-    block of rows.
+    dropped nor repeated.  A block holds ``block_rows`` rows drawn at random from its source, the last one what
+    is left.  A null source counts as one source; null ids are dealt by their text.  An empty table stays empty.
+    The driver works out one slot for each block of rows.
     """
     added = ("block", "release", "deadline", "slot", "place")
     docs = docs.drop(*added)
     spark = docs.sparkSession
     source = F.col(source_column)
-    sizes = [tuple(row) for row in docs.groupBy(source).count().orderBy(source).collect()]
-    kind = docs.schema[source_column].dataType.simpleString()
+    key = F.when(F.col(id_column).isNull(), F.xxhash64(text_column)).otherwise(F.xxhash64(id_column))
+    keyed = docs.withColumn("_key", key).withColumn("_bucket", F.pmod("_key", F.lit(BUCKETS)))
+    counts = keyed.groupBy(source.alias("_name"), "_bucket").agg(F.count("*").alias("_rows")).orderBy("_name", "_bucket").collect()
+    sizes: list[tuple[str | None, int]] = []
+    buckets = []
+    for name, bucket, n in counts:
+        if not sizes or name != sizes[-1][0]:
+            sizes.append((name, 0))
+        before = sizes[-1][1]
+        buckets.append((name, bucket, len(sizes) - 1, before))
+        sizes[-1] = (name, before + n)
     n_blocks = [-(-n // block_rows) for _, n in sizes]
     weight = [n**0.5 if weights is None else max(0.0, float(weights.get(name, 0))) for name, n in sizes]
     slots = schedule(n_blocks, weight)
     slots = spark.createDataFrame(pa.table({"_slot": pa.array(range(sum(n_blocks)), pa.int64()),
                                             **{f"_{name}": pa.array(values, pa.int64()) for name, values in slots.items()}}))
-    names = spark.createDataFrame([(name, k, n) for k, ((name, _), n) in enumerate(zip(sizes, n_blocks, strict=True))],
-                                  f"_name {kind}, _source bigint, _blocks bigint")
-
-    key = F.when(F.col(id_column).isNull(), F.xxhash64(text_column)).otherwise(F.xxhash64(id_column))
-    return (docs.withColumn("_key", key)
-            .join(F.broadcast(names), source.eqNullSafe(F.col("_name")))
-            .withColumn("_block", F.pmod("_key", "_blocks"))
+    kind = docs.schema[source_column].dataType.simpleString()
+    begun = spark.createDataFrame(buckets, f"_name {kind}, _of bigint, _source bigint, _before bigint")
+
+    # Rows with one id are told apart by their texts, so that a repeated task numbers them alike.
+    in_bucket = Window.partitionBy(source, "_bucket").orderBy("_key", "_text_key")
+    return (keyed.withColumn("_text_key", F.xxhash64(text_column))
+            .withColumn("_number", F.row_number().over(in_bucket) - 1)
+            .join(F.broadcast(begun), source.eqNullSafe(F.col("_name")) & (F.col("_bucket") == F.col("_of")))
+            .withColumn("_block", F.floor((F.col("_before") + F.col("_number")) / block_rows))
             .join(F.broadcast(slots), ["_source", "_block"])
             .select(*(docs[c] for c in docs.columns), F.col("_block").alias("block"), F.col("_release").alias("release"),
                     F.col("_deadline").alias("deadline"), F.col("_slot").alias("slot"), F.xxhash64("_key", F.lit(1)).alias("place")))
