@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, in stages that each store their result.
 
 ``run(spark, data_dir)`` applies ``STAGES`` to the table ``documents`` of a folder.  A stage takes
-(spark, docs, data_dir) and returns what goes on; all but the last keep the columns of ``documents``.
+(spark, docs, data_dir), where docs is read from files, and returns what goes on; all but the last keep the columns of ``documents``.
 """
 
 from __future__ import annotations
@@ -55,9 +55,9 @@ def mixed_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Tokenise and pack neighbouring documents into sequences of 1,024 tokens."""
+    """Tokenise and pack neighbouring documents into sequences of 1,024 tokens, numbered in the order of the mix."""
     ship_package(spark)
-    return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    return packing.pack_documents(storage.in_written_order(docs), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
 
 
 STAGES = [

@@ -10,3 +10,12 @@ def test_long_lines_stay_in_their_first_document(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     found = dict(corpus_pipeline.without_repeated_lines(spark, docs, "").collect())
     assert found == {0: texts[0], 1: f"{sentence(11)}\n{short}", 2: f"{sentence(12)}\n{short}", 3: texts[3]}
+
+
+def test_sequences_follow_the_order_of_the_files(spark, tmp_out):
+    # The second file is larger, so Spark reads it first.
+    rows = spark.range(4200, numPartitions=2).selectExpr("id AS doc_id", "repeat(concat(id, ' sun moon '), if(id < 2100, 1, 9)) AS text")
+    rows.write.parquet(f"{tmp_out}/docs")
+    found = corpus_pipeline.packed(spark, spark.read.parquet(f"{tmp_out}/docs"), "").collect()
+    assert max(x.sequence_id for x in found if x.doc_id < 1000) < min(x.sequence_id for x in found if x.doc_id >= 3200)
+    assert {x.doc_id for x in found} == set(range(4200))

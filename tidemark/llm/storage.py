@@ -6,6 +6,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_folder(spark: SparkSession, name: str) -> str:
@@ -25,3 +26,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = shared_folder(df.sparkSession, name)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def in_written_order(docs: DataFrame) -> DataFrame:
+    """The rows of a stored table in the order in which they were written; Spark itself reads large files first."""
+    name = F.col("_metadata.file_name")
+    # Numbers of files have five digits or more, so longer names come later.
+    placed = docs.select("*", F.length(name).alias("_length"), name.alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    place = ["_length", "_file", "_row"]
+    return placed.repartitionByRange(*place).sortWithinPartitions(*place).drop(*place)
