@@ -42,11 +42,21 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group that shares 80 percent of its five-word shingles."""
+    """Keep one row of each group that shares 80 percent of its five-word shingles: that with the smallest id.
+
+    Rows count one by one, also where they share an id.  A row without an id stays only where no other of its group
+    has one.  Rows without words are in no group.
+    """
     ship_package(spark)
-    groups = ngram_join.near_duplicates(docs, words=5, percent=80)
-    others = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+    placed = docs.select("*", place.alias("_place"), F.xxhash64("doc_id", "text").alias("_key"))
+    groups = ngram_join.near_duplicates(placed, words=5, percent=80, id_column="_key")
+    groups = groups.where("n_shingles > 0").select("_key", "component_id").distinct()
+    members = storage.stored(placed.select("_place", "_key", "doc_id").join(groups, "_key"), "group-members")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_place"))["_place"]
+    kept = members.groupBy("component_id").agg(first.alias("_place"))
+    others = members.join(kept, "_place", "left_anti").select("_place")
+    return placed.join(others, "_place", "left_anti").select(docs.columns)
 
 
 def mixed_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
