@@ -2,8 +2,8 @@
 
 Vectors are sorted by a first random projection and cut into blocks, which are compared only where their
 windows on it meet.  Two vectors collide on a projection when each lies in the other's window there; pairs
-with enough collisions are verified by their cosine.  The needed number of collisions is worked out from
-the recall wanted.  A block comparison returns link counts and a spanning forest, never all its pairs.
+with enough collisions and a high enough cosine are linked.  Both are computed for every pair of two blocks, so
+collisions save no work there.  The needed number of collisions is worked out from the recall wanted.  A block comparison returns link counts and a spanning forest, never all its pairs.
 """
 
 from __future__ import annotations
