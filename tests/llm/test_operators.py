@@ -74,6 +74,13 @@ def test_license_places(docs):
     assert found[6].n_words == 0 and found[6].found == [] and found[23].n_words == 3
 
 
+def test_licences_that_are_only_mentioned_have_no_notice(spark):
+    texts = ["We like the MIT License.", "Licensed under the Apache License, Version 1.1", "Licensed under the MIT license",
+             "x Licensed under the Apache License, Version 2.0.", "the GNU General Public License"]
+    found = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).orderBy("doc_id").collect()
+    assert [[x.label for x in row.found] for row in found] == [[], [], ["mit"], ["apache-2.0"], ["gpl"]]
+
+
 @pytest.mark.parametrize("keep_first", [False, True])
 def test_shared_lines_go(docs, keep_first):
     found = {row.doc_id: row for row in line_dedup.drop_common_lines(docs, keep_first=keep_first).collect()}

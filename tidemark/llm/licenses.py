@@ -2,7 +2,8 @@
 
 Each notice is looked up through the word of its mandatory phrase that the fewest documents hold.
 Where a document has that word, its place in the notice gives the place where the notice would begin,
-and only there are the phrase and the rest of the notice compared.  DataFrame functions only.
+and only there are the phrase and the rest of the notice compared.  A notice is found where enough of its
+words stand in their places, so that a mere mention of a licence is none.  DataFrame functions only.
 """
 
 from __future__ import annotations
@@ -16,6 +17,9 @@ from pyspark.sql import functions as F
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
+#: Least share of a notice's words in their places.  Naming another version of the Apache License leaves 0.75.
+NOTICE_SHARE = 0.8
+
 
 @dataclass(frozen=True)
 class Notice:
@@ -73,7 +77,7 @@ def scan_licenses(docs: DataFrame, text_column: str = "text", phrases: list[Noti
     """All rows and columns of ``docs`` with ``n_words`` and ``found``, an array of (label, is_phrase, start, share).
 
     ``start`` is the word, from 0, where a counted phrase or the mandatory phrase of a notice begins; ``share`` is
-    how much of the notice's words stand around it.  A null or empty text has no words and no finds.  Rows are
+    how much of the notice's words stand around it, ``NOTICE_SHARE`` at least.  A null or empty text has no words and no finds.  Rows are
     scanned one by one, so repeated rows and null ids keep theirs; existing ``n_words`` and ``found`` are replaced.
     """
     docs = docs.drop("n_words", "found")
@@ -108,8 +112,9 @@ def scan_licenses(docs: DataFrame, text_column: str = "text", phrases: list[Noti
         starts = F.transform(F.filter("_places", lambda x: (x["word"] == notice.phrase_words[anchor]) & (x["at"] >= anchor)),
                              lambda x: x["at"] - anchor)
         there = F.filter(starts, lambda start: F.slice(words, start + 1, F.lit(n)) == phrase)
-        return F.transform(there, lambda start: F.struct(F.lit(notice.label).alias("label"), F.lit(notice in phrases).alias("is_phrase"),
-                                                         start.alias("start"), share(start).alias("share")))
+        found = F.transform(there, lambda start: F.struct(F.lit(notice.label).alias("label"), F.lit(notice in phrases).alias("is_phrase"),
+                                                          start.alias("start"), share(start).alias("share")))
+        return F.filter(found, lambda x: x["share"] >= NOTICE_SHARE)
 
     return (out.withColumn("_words", F.when(possible, _words(text)).otherwise(F.array().cast("array<string>")))
             .withColumn("_places", places)
