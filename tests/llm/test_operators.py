@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
 
 from tidemark.llm import (components, licenses, line_dedup, mixing, near_vectors, ngram_join, packing, repetition, sharding,
                           text_arrays, toxicity, warc)
@@ -144,13 +145,18 @@ def test_toxicity_of_unseen_spellings(spark):
     assert scores[1] > 2 * max(scores[0], scores[2], scores[3])
 
 
-def test_packing_round_trip(docs):
-    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    pieces = packing.pack_documents(docs.where("doc_id <> 4").coalesce(1), ranks, capacity=64).collect()
-    encode = packing.byte_encoding(ranks).encode_ordinary
-    for row in docs.where("doc_id <> 4").collect():
-        own = sorted((p for p in pieces if p.doc_id == row.doc_id), key=lambda p: p.start)
-        assert np.frombuffer(b"".join(p.ids for p in own), dtype="<u4").tolist() == [*encode(row.text or ""), 0]
+def test_packing_round_trip(spark, docs):
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
+    awkward = [(900, "a <|endoftext|> b<|endoftext|>"), (901, " " * 1_000_000 + "a"), (902, "\n" * 400_000)]
+    docs = docs.where("doc_id <> 4").select("doc_id", "text").union(spark.createDataFrame(awkward, "doc_id bigint, text string"))
+    pieces = packing.pack_documents(docs.coalesce(1), vocabulary, capacity=64).collect()
+    tokenizer = Tokenizer.from_file(f"{vocabulary}.json")
+    own = {}
+    for p in sorted(pieces, key=lambda p: p.start):
+        own.setdefault(p.doc_id, []).append(p.ids)
+    for row in docs.collect():
+        ids = tokenizer.encode(row.text or "", add_special_tokens=False).ids
+        assert np.frombuffer(b"".join(own[row.doc_id]), dtype="<u4").tolist() == [*ids, 0]
     sequences = Counter()
     for p in sorted(pieces, key=lambda p: (p.sequence_id, p.offset)):
         assert p.offset == sequences[p.sequence_id]

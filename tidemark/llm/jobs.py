@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import licenses, line_dedup, mixing, near_vectors, ngram_join, packing, repetition, sharding, storage, toxicity, warc
+from tidemark.llm import (fill_in_middle, language_id, licenses, line_dedup, mixing, near_vectors, ngram_join, packing, repetition,
+                          sharding, storage, toxicity, vector_codes, warc)
 from tidemark.session import ship_package
 
 
@@ -77,9 +79,10 @@ def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shuffle all documents into 16 written shards of equal row counts, and list what lies where."""
     path = storage.shared_folder(spark, "shards")
-    sharding.write_shards(sharding.shuffle_into_shards(read(spark, data_dir, "documents"), shards=16), path)
+    sharded = sharding.shuffle_into_shards(read(spark, data_dir, "documents"), shards=16)
+    sharding.write_shards(sharded, path)
     text = F.coalesce("text", F.lit(""))
-    return spark.read.parquet(path).select(
+    return spark.read.schema(sharded.schema).parquet(path).select(
         "doc_id", (F.octet_length(text) + 1).cast("bigint").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
         F.lit("rows").alias("law"), F.col("shard").cast("int").alias("shard"), "slot", F.lit(None).cast("int").alias("grown_shard"))
 
@@ -100,6 +103,33 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pieces of all documents in training sequences of at most 1,024 tokens."""
-    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    pieces = packing.pack_documents(read(spark, data_dir, "documents"), ranks)
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
+    pieces = packing.pack_documents(read(spark, data_dir, "documents"), vocabulary)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four-byte code of every embedding, its squared error and that of all with its label."""
+    codes = vector_codes.encode_vectors(read(spark, data_dir, "embeddings"))
+    signed = hashlib.sha256(",".join(map(str, codes.codebooks.ravel().tolist())).encode()).hexdigest()
+    rows = codes.rows.select("vec_id", "label", F.array_join(F.transform("entries", lambda x: F.lower(F.lpad(F.hex(x), 2, "0"))), "").alias("code"),
+                             F.aggregate("distances", F.lit(0).cast("bigint"), lambda total, x: total + x).alias("error"))
+    by_label = rows.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    return rows.join(by_label, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(signed).alias("codebooks_sha256"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, by a model that has not seen the held-out fifth; ``is_clear`` is false where two come close."""
+    docs = read(spark, data_dir, "documents")
+    model = language_id.learn_languages(docs.where(~held_out()))
+    found = language_id.detect_language(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", held_out().alias("held_out"), F.col("language").alias("lang_pred"), F.col("confidence").alias("score"), "is_clear")
+
+
+def fill_in_middle_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rearrange half of the documents for fill-in-the-middle training, and sign each text and its restored original."""
+    found = fill_in_middle.fill_in_middle(read(spark, data_dir, "documents").select("doc_id", "text"))
+    original = fill_in_middle.restored(F.col("fim_text"), F.col("form"))
+    return found.select("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+                        F.sha2(F.col("fim_text").cast("binary"), 256).alias("output_sha256"), F.sha2(original.cast("binary"), 256).alias("restored_sha256"))

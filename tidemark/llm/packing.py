@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 END_OF_DOCUMENT = 0
+END_MARKER = "<|endoftext|>"
 #: Documents packed together; a group pads less than one sequence in all.
 GROUP_DOCUMENTS = 2048
 GROUP_TOKENS = 1 << 22
@@ -30,13 +31,29 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 
 @lru_cache(maxsize=2)
-def byte_encoding(path: str):
-    """The tokenizer of a rank file (``<base64 token> <id>`` per line)."""
+def byte_encoding(vocabulary: str) -> Callable[[str], list[int]]:
+    """The encoder of a byte-level vocabulary; an end-of-text marker within a text becomes its special token.
+
+    ``vocabulary`` is a path without its ending: ranks lie in the ``.tiktoken`` file (``<base64 token> <id>`` per line), the
+    tokenizer in the ``.json`` file.  Both give the same ids; the ranks are several times faster but their encoder refuses
+    runs of a few hundred thousand blanks.
+    """
     import tiktoken
+    from tokenizers import Tokenizer
 
-    with open(path, "rb") as lines:
+    with open(f"{vocabulary}.tiktoken", "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    fast = tiktoken.Encoding(os.path.basename(vocabulary), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
+                             special_tokens={END_MARKER: len(ranks)})
+    whole = Tokenizer.from_file(f"{vocabulary}.json")
+
+    def encode(text: str) -> list[int]:
+        try:
+            return fast.encode(text, allowed_special="all")
+        except ValueError:
+            return whole.encode(text, add_special_tokens=False).ids
+
+    return encode
 
 
 def piece_cost(length):
@@ -74,7 +91,7 @@ def balance(lengths: np.ndarray, capacity: int) -> list[tuple[int, int, int, int
     return sorted(pieces, key=lambda piece: piece[3:])
 
 
-def pack_documents(docs: DataFrame, ranks_file: str, capacity: int = 1024, id_column: str = "doc_id",
+def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = 1024, id_column: str = "doc_id",
                    text_column: str = "text") -> DataFrame:
     """One row per piece of a document in a training sequence.
 
@@ -82,13 +99,13 @@ def pack_documents(docs: DataFrame, ranks_file: str, capacity: int = 1024, id_co
     piece), ``length``, ``sequence_id``, ``offset`` in the sequence (without gaps from 0) and ``ids``
     (little-endian unsigned 32-bit token ids).  Every token of every row lies in exactly one piece.  A null
     or empty text is its end token alone; repeated rows and null ids are packed like any other; an empty
-    table gives no rows.  ``ranks_file`` must be readable on the executors.  Sequence ids follow from the
+    table gives no rows.  The files of ``vocabulary`` (see ``byte_encoding``) must lie on all executors.  Sequence ids follow from the
     partition, so read ``docs`` from a stored table if its partitions could change between attempts.
     """
     kind = docs.schema[id_column].dataType.simpleString()
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = byte_encoding(ranks_file).encode_ordinary
+        encode = byte_encoding(vocabulary)
         end = np.array([END_OF_DOCUMENT], dtype="<u4")
         first = TaskContext.get().partitionId() << 36
         group, ids, size = [], [], 0

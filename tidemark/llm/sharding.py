@@ -51,5 +51,5 @@ def shuffle_into_shards(docs: DataFrame, shards: int = 16, seed: int = 7, text_c
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write one folder per shard, rows in slot order within each file."""
-    sharded.write.partitionBy("shard").option("compression", "zstd").parquet(path)
+    """Write one folder per shard, rows in slot order within each file; without rows the folder stays empty."""
+    sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").option("compression", "zstd").parquet(path)
