@@ -67,7 +67,7 @@ def mixed_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Tokenise and pack neighbouring documents into sequences of 1,024 tokens, numbered in the order of the mix."""
     ship_package(spark)
-    return packing.pack_documents(storage.in_written_order(docs), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    return packing.pack_documents(storage.in_written_order(docs), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k"))
 
 
 STAGES = [
