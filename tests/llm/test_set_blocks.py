@@ -29,12 +29,13 @@ def test_similar_sets_share_a_part_key(size, percent):
                 assert keys[i] & keys[j]
 
 
-@pytest.mark.parametrize("whole", [True, False])
-def test_links_of_split_families_connect_like_those_of_whole_ones(whole):
-    sets = near_copies(40, 200, 8) + near_copies(30, 200, 8, seed=4)
+@pytest.mark.parametrize(("whole", "size"), [(True, 200), (False, 200), (True, 1030), (False, 1030)])
+def test_links_of_split_families_connect_like_those_of_whole_ones(whole, size):
+    # Around 1,024 n-grams the sketches of a family have two lengths.
+    sets = [x[i % 2 * size // 100 :] for i, x in enumerate(near_copies(40, size, size // 40))] + near_copies(30, size, size // 40, seed=4)
     first = np.concatenate([[0], np.cumsum([len(x) for x in sets])])
     grams = np.concatenate(sets)
-    content = grams if whole else ngram_join._sketches(grams, first).ravel()
+    content = grams if whole else ngram_join._sketches(grams, first)
     order = np.arange(len(sets))
     rows = ngram_join._Rows(np.ones(len(sets), dtype=np.int64), order, np.diff(first), content, whole)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.storage import stored
+from tidemark.llm.storage import discard, stored
 
 
 def _to_least(edges: DataFrame) -> DataFrame:
@@ -21,7 +21,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     neighbours are gathered.  Loops and repeated edges do no harm.
     """
     edges = edges.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other")).distinct()
-    before = None
+    before = last = None
     while True:
         both = edges.union(edges.select(F.col("other").alias("node"), F.col("node").alias("other")))
         large = _to_least(both).where("other > node").select(F.col("other").alias("node"), F.col("least").alias("other")).distinct()
@@ -29,6 +29,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = small.select("node", F.col("least").alias("other")).union(
             small.where("other <> least").select(F.col("other").alias("node"), F.col("least").alias("other"))).distinct()
         edges = stored(edges, "components")
+        if last is not None:
+            discard(last)
+        last = edges
         now = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "other"))).first()
         if now == before:
             roots = edges.select(F.col("other").alias("node")).distinct()

@@ -5,7 +5,8 @@ such a difference can touch, and each part is folded into one number by XOR, so
 one non-empty part (pigeonhole).  The number of parts follows from a band of set sizes.
 
 Sets that agree in a part are compared by bit sketches, in which every n-gram flips one bit: the Hamming distance of
-two sketches never exceeds the true difference.  Sets that this connects form a family, and only within families the
+two sketches never exceeds the true difference.  Sketches grow with their sets, and a longer one is folded to the
+length of a shorter one.  Sets that this connects form a family, and only within families the
 sets themselves are compared, so no link is lost and none is invented.  Both comparisons run over sorted rows in
 blocks of bounded size, which return links as a forest and never all their pairs.
 """
@@ -23,11 +24,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
-from tidemark.llm.storage import stored
+from tidemark.llm.storage import discard, stored
 from tidemark.llm.text_arrays import TextSlice, mixed, ngram_hashes, run_hashes, text_slices
 
 #: N-grams are compared by hashes of so many bits, which leaves room for the document's number above them.
 HASH_BITS = 47
+#: Bits of the shortest sketches; longer ones have the next power of two below the size of their set.
 SKETCH_BITS = 512
 #: Part keys have 48 bits, which shuffle smaller; a chance agreement costs one comparison of sketches.
 KEY_MASK = np.uint64(0xFFFF_FFFF_FFFF_0000)
@@ -92,12 +94,19 @@ def part_keys(grams: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(out or [np.zeros(0, dtype=np.uint64)]).view(np.int64)
 
 
+def _sketch_words(size: np.ndarray) -> np.ndarray:
+    """64-bit words in the sketch of a set of so many n-grams."""
+    return 1 << np.frexp(np.maximum(size, SKETCH_BITS).astype(np.float64))[1].astype(np.int64) - 7
+
+
 def _sketches(grams: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """For each set ``SKETCH_BITS`` bits, each the parity of the n-grams that fall on it."""
-    n = len(first) - 1
-    bit = np.repeat(np.arange(n) * SKETCH_BITS, np.diff(first)) + (mixed(grams) % np.uint64(SKETCH_BITS)).astype(np.int64)
-    odd = (np.bincount(bit, minlength=n * SKETCH_BITS) & 1).astype(np.uint8)
-    return np.packbits(odd.reshape(n, SKETCH_BITS), axis=1).view(np.uint64)
+    """The sketches of all sets in a row, each bit the parity of the n-grams that fall on it."""
+    size = np.diff(first)
+    bits = 64 * _sketch_words(size)
+    ends = np.cumsum(bits)
+    at = np.repeat(ends - bits, size) + (mixed(grams) & np.repeat(bits - 1, size).astype(np.uint64)).astype(np.int64)
+    odd = (np.bincount(at, minlength=int(bits.sum())) & 1).astype(np.uint8)
+    return np.packbits(odd).view(np.uint64)
 
 
 _LINKS = pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())]))
@@ -109,7 +118,7 @@ _BLOCK_DDL = ("block bigint, first_family bigint, last_family bigint, first_size
 
 @dataclass
 class _Rows:
-    """Sets in the order of (family, size); ``content`` holds all their n-grams in a row, or only a sketch of each."""
+    """Sets in the order of (family, size); ``content`` holds all their n-grams in a row, or only their sketches."""
 
     family: np.ndarray
     rep: np.ndarray
@@ -120,14 +129,50 @@ class _Rows:
     def __len__(self) -> int:
         return len(self.rep)
 
+    @cached_property
+    def words(self) -> np.ndarray:
+        return _sketch_words(self.size)
+
     @cached_property
     def first(self) -> np.ndarray:
-        step = self.size if self.whole else np.full(len(self), SKETCH_BITS // 64)
-        return np.concatenate([[0], np.cumsum(step)])
+        return np.concatenate([[0], np.cumsum(self.size if self.whole else self.words)])
 
     @cached_property
-    def sketch(self) -> np.ndarray:
-        return _sketches(self.content, self.first) if self.whole else self.content.reshape(len(self), -1)
+    def _sketch(self) -> tuple[np.ndarray, np.ndarray]:
+        """All sketches in a row, and where each begins."""
+        return _sketches(self.content, self.first) if self.whole else self.content, np.cumsum(self.words) - self.words
+
+    @cached_property
+    def _folded(self) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+        return {}
+
+    def folded(self, words: int, longest: int) -> tuple[np.ndarray, np.ndarray]:
+        """Sketches of ``words`` to ``longest`` words, all cut to ``words`` by XOR, and the line of each row among them."""
+        if words not in self._folded:
+            content, starts = self._sketch
+            line, lines, n = np.zeros(len(self), dtype=np.int64), [], 0
+            length = words
+            while length <= longest:
+                rows = np.flatnonzero(self.words == length)
+                line[rows] = n + np.arange(len(rows))
+                long = content[starts[rows][:, None] + np.arange(length)]
+                lines.append(np.bitwise_xor.reduce(long.reshape(len(rows), length // words, words), axis=1))
+                length, n = 2 * length, n + len(rows)
+            self._folded[words] = np.concatenate(lines), line
+        return self._folded[words]
+
+    def near(self, i: np.ndarray, j: np.ndarray, percent: int) -> np.ndarray:
+        """Whether sizes and sketches of the rows i and j leave room for a similarity of ``percent``."""
+        x, y = self.size[i], self.size[j]
+        near = 100 * np.minimum(x, y) >= percent * np.maximum(x, y)
+        words = np.minimum(self.words[i], self.words[j])
+        for n in np.unique(words[near]).tolist():
+            at = np.flatnonzero(near & (words == n))
+            sketch, line = self.folded(n, n * (2 ** (100 // percent)))
+            distance = np.bitwise_count(sketch[line[i[at]]] ^ sketch[line[j[at]]]).sum(axis=1, dtype=np.int64)
+            # |X ^ Y| <= (100 - t) / (100 + t) * (|X| + |Y|) for a similarity of t percent.
+            near[at] = (100 + percent) * distance <= (100 - percent) * (x + y)[at]
+        return near
 
     def set(self, i: int) -> np.ndarray:
         return self.content[self.first[i] : self.first[i + 1]]
@@ -150,12 +195,6 @@ def _links(rows: _Rows, percent: int, split: int = 0, known: np.ndarray | None =
     label = np.arange(len(names))
     found: list[tuple[int, int]] = []
 
-    def near(i: np.ndarray | int, j: np.ndarray) -> np.ndarray:
-        x, y = rows.size[i], rows.size[j]
-        # |X ^ Y| <= (100 - t) / (100 + t) * (|X| + |Y|) for a similarity of t percent.
-        distance = np.bitwise_count(rows.sketch[i] ^ rows.sketch[j]).sum(axis=1, dtype=np.int64)
-        return (100 * np.minimum(x, y) >= percent * np.maximum(x, y)) & ((100 + percent) * distance <= (100 - percent) * (x + y))
-
     def connect(x: int, y: int) -> bool:
         if label[x] == label[y]:
             return False
@@ -172,7 +211,7 @@ def _links(rows: _Rows, percent: int, split: int = 0, known: np.ndarray | None =
         for step in range(1, steps + 1):
             i = np.flatnonzero(rows.family[step:] == rows.family[:-step])
             i = i[label[member[i]] != label[member[i + step]]]
-            i = i[near(i, i + step)]
+            i = i[rows.near(i, i + step, percent)]
             for x, y in np.unique(np.stack([member[i], member[i + step]], axis=1), axis=0):
                 if connect(x, y):
                     found.append((names[x], names[y]))
@@ -186,7 +225,7 @@ def _links(rows: _Rows, percent: int, split: int = 0, known: np.ndarray | None =
                 if not split and (label[member[i:end]] == label[member[i]]).all():
                     break
                 continue
-            for k in j[near(i, j)].tolist():
+            for k in j[rows.near(np.full(len(j), i), j, percent)].tolist():
                 if label[member[i]] == label[member[k]]:
                     continue
                 if rows.whole:
@@ -208,7 +247,7 @@ def _signed(words: int):
             for part in text_slices(batch["text"]):
                 grams, first = ngram_sets(part, words)
                 rows = batch.slice(part.first, len(part))
-                sketches = [x.tobytes() for x in _sketches(grams, first)]
+                sketches = [x.tobytes() for x in np.split(_sketches(grams, first), np.cumsum(_sketch_words(np.diff(first)))[:-1])]
                 yield pa.RecordBatch.from_arrays(
                     [rows["id"], rows["text_key"], pa.array(np.diff(first)), pa.array(set_codes(grams, first)), pa.array(sketches, pa.binary())],
                     ["id", "text_key", "n_shingles", "code", "sketch"])
@@ -239,6 +278,9 @@ def _blocked(words: int, percent: int):
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[_Rows]:
         for batch in batches:
+            family, rep = (batch[x].to_numpy(zero_copy_only=False) for x in ("family", "rep"))
+            # Repeated rows lie side by side.
+            batch = batch.filter(pa.array(np.append(True, (family[1:] != family[:-1]) | (rep[1:] != rep[:-1]))))
             family, rep, size = (batch[x].to_numpy(zero_copy_only=False) for x in ("family", "rep", "n"))
             if "sketch" in batch.schema.names:
                 yield _Rows(family, rep, size, np.frombuffer(b"".join(batch["sketch"].to_pylist()), dtype="<u8"), False)
@@ -250,14 +292,16 @@ def _blocked(words: int, percent: int):
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
+        continues = True
 
-        def block(rows: _Rows) -> pa.RecordBatch:
-            nonlocal number
+        def block(rows: _Rows, continued: bool) -> pa.RecordBatch:
+            nonlocal number, continues
             number += 1
             links = _links(rows, percent)
-            # Only the first and the last family can have rows in other blocks.
-            head = int(np.searchsorted(rows.family, rows.family[0], "right"))
-            tail = max(head, int(np.searchsorted(rows.family, rows.family[-1], "left")))
+            # Only the first and the last family can have rows in other blocks, and only where no block ended between them.
+            head = int(np.searchsorted(rows.family, rows.family[0], "right")) if continues else 0
+            tail = max(head, int(np.searchsorted(rows.family, rows.family[-1], "left"))) if continued else len(rows)
+            continues = continued
             ends = rows.cut(0, head) + rows.cut(tail, len(rows))
             return pa.RecordBatch.from_pylist([{
                 "block": number, "first_family": rows.family[0], "last_family": rows.family[-1], "first_size": rows.size[0],
@@ -280,11 +324,11 @@ def _blocked(words: int, percent: int):
                 end = last or full
                 if not last and len(rows) < 2 * full:
                     break
-                yield block(rows.cut(0, end))
+                yield block(rows.cut(0, end), not last)
                 rows = rows.cut(end, len(rows))
             held, n, size = [rows], len(rows), rows.content.nbytes
         if n:
-            yield block(sum(held[1:], held[0]))
+            yield block(sum(held[1:], held[0]), True)
 
     return blocks
 
@@ -322,7 +366,9 @@ def _linked(rows: DataFrame, words: int, percent: int) -> DataFrame:
                     & (100 * F.col("last_size_a") >= percent * F.col("first_size_b"))).select("block_a", "block_b")
     sides = across.withColumn("block", F.explode(F.array("block_a", "block_b")))
     between = sides.join(blocks, "block").groupBy("block_a", "block_b").applyInArrow(_compared(percent, whole), "a bigint, b bigint")
-    return stored(blocks.select(F.inline("links")).union(between), "links")
+    links = stored(blocks.select(F.inline("links")).union(between), "links")
+    discard(blocks)
+    return links
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -341,13 +387,18 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_colum
     keys = rows.where("id is not null").select("text").mapInArrow(_keyed(words, percent), "key bigint, short_code bigint")
     of_key = Window.partitionBy("key")
     shared = keys.withColumn("alone", F.min("short_code").over(of_key) == F.max("short_code").over(of_key)).where("not alone")
+    shared = stored(shared.select("key", "short_code").distinct(), "part-keys")
+    # Similar sets agree in many parts: one of the keys with the same members is enough.
+    members = shared.groupBy("key").agg(F.count("*").alias("n"), F.sum(F.shiftright(F.xxhash64("short_code"), 24)).alias("sum"),
+                                        F.bit_xor(F.xxhash64("short_code")).alias("xor"))
+    shared = shared.join(members.groupBy("n", "sum", "xor").agg(F.min("key").alias("key")).select("key"), "key")
     sketches = sets.withColumn("short_code", F.shiftrightunsigned("code", 16))
     alike = _linked(shared.join(sketches, "short_code").select(F.col("key").alias("family"), "n", F.col("code").alias("rep"), "sketch"),
                     words, percent)
     families = connected_components(alike).select(F.col("node").alias("code"), F.col("component").alias("family"))
 
     members = sets.join(families, "code").select("id", "text_key", "n", "family")
-    content = rows.join(members, ["id", "text_key"]).dropDuplicates(["id", "text_key"])
+    content = rows.join(members, ["id", "text_key"])
     links = _linked(content.select("family", "n", F.col("id").alias("rep"), "text"), words, percent)
 
     components = connected_components(links).withColumnRenamed("node", "id")
