@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.operators import explain, models as ml, regimes as rg
+from tidemark.operators import boosting, explain, models as ml, regimes as rg
 from tidemark.operators.volatility_models import MODELS, garch_params, nelder_mead
 
 
@@ -31,18 +31,18 @@ def test_linear_model_recovers_planted_coefficients(spark):
 
 def test_model_round_trip_and_shapley_additivity(spark, tmp_out):
     df = _panel(spark)
-    m = ml.fit_model("gbt", df, ["a", "b"], "y", ml.gbt({"n_trees": 10, "max_depth": 3}), mean_start=True)
+    m = boosting.fit_boosted("gbt", df, ["a", "b"], "y", {"n_trees": 10, "max_depth": 3}, mean_start=True)
     path = os.path.join(tmp_out, "model")
-    m.save(path)
-    again = ml.FittedModel.load(spark, path)
+    m.save(spark, path)
+    again = boosting.BoostedModel.load(spark, path)
     p1 = m.predict(df).orderBy("ticker", "bar_date").select("y_pred").collect()
     p2 = again.predict(df).orderBy("ticker", "bar_date").select("y_pred").collect()
     assert p1 == p2
     rows = df.limit(12)
     shap = explain.shapley_values(m, rows, permutations=3)
     total = shap.groupBy("ticker", "bar_date").agg(F.sum("shap_value").alias("s"))
-    ref = spark.createDataFrame([("\u0000reference", dt.date(2020, 1, 1), m.space.stats["a"][0], m.space.stats["b"][0])],
-                                "ticker string, bar_date date, a double, b double")
+    ref = spark.createDataFrame([("\u0000reference", dt.date(2020, 1, 1), m.medians["a"], m.medians["b"], 0.0)],
+                                "ticker string, bar_date date, a double, b double, y double")
     base = m.predict(ref).first()["y_pred"]
     preds = m.predict(rows).select("ticker", "bar_date", "y_pred")
     check = total.join(preds, ["ticker", "bar_date"]).collect()
@@ -82,15 +82,3 @@ def test_hmm_separates_calm_and_turbulent_states(spark):
     decoded = rg.decode_regimes(df, params).join(df.select("ticker", "bar_date", "truth"), ["ticker", "bar_date"])
     agree = decoded.agg(F.avg((F.col("state") == F.col("truth")).cast("double"))).first()[0]
     assert agree > 0.95
-
-
-def test_tree_prefix_scores_equal_direct_fits(spark):
-    df = _panel(spark, n_tickers=2, n=120)
-    train, test = df.filter(F.col("bar_date") < dt.date(2020, 3, 31)), df.filter(F.col("bar_date") >= dt.date(2020, 3, 31))
-    prep = ml.PreparedFold(train, test, ["a", "b"], "y", mean_start=True)
-    params = {"max_depth": 3, "learning_rate": 0.1, "row_sample": 0.8, "feature_sample": 1.0}
-    prefix = prep.mse_by_trees(params, [5, 10])
-    direct = ml.mse_score(prep.score({**params, "n_trees": 5}))
-    prep.release()
-    assert prefix[5] == pytest.approx(direct, rel=1e-12)
-    assert prefix[10] <= prefix[5] * 1.5

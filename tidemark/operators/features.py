@@ -151,14 +151,10 @@ def model_table(metrics: DataFrame, macro_daily: DataFrame) -> DataFrame:
     return joined.select(*MODEL_COLUMNS).dropna()
 
 
-def training_features(model: DataFrame) -> DataFrame:
-    """Lagged returns, moving-average ratios, a volatility ratio and a clipped z-score.
-
-    Lags count rows of the model table (after its drop), so each ticker loses
-    its first three rows here.
-    """
+def _with_ratios(rows: DataFrame) -> DataFrame:
+    """Lagged returns, moving-average ratios, a volatility ratio and a clipped z-score of each ticker's rows."""
     w = series_window()
-    out = model.withColumns(
+    return rows.withColumns(
         {
             "return_pct_lag_1": F.lag("return_pct", 1).over(w),
             "return_pct_lag_2": F.lag("return_pct", 2).over(w),
@@ -171,7 +167,25 @@ def training_features(model: DataFrame) -> DataFrame:
             ),
         }
     )
-    return out.select(*TRAINING_COLUMNS).dropna()
+
+
+def training_features(model: DataFrame) -> DataFrame:
+    """Lagged returns, moving-average ratios, a volatility ratio and a clipped z-score.
+
+    Lags count rows of the model table (after its drop), so each ticker loses
+    its first three rows here.
+    """
+    return _with_ratios(model).select(*TRAINING_COLUMNS).dropna()
+
+
+def scoring_features(metrics: DataFrame) -> DataFrame:
+    """The inputs of trained models by the formulas of their training, for every bar and also the latest.
+
+    Unlike :func:`training_features` this needs no next day.  Macro values are left to the caller; ``return_ma_20`` is
+    the mean of 20 lagged returns and null until all of them exist.
+    """
+    bars = metrics.drop("target_return_next", "target_vol_next").dropna()
+    return _with_ratios(bars).withColumn("return_ma_20", rolling_mean("return_pct_lag_1", series_window(), 20))
 
 
 def serving_features(bars: DataFrame) -> DataFrame:

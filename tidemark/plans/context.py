@@ -32,7 +32,7 @@ from tidemark.sources.tables import SCHEMAS, read_raw, table_path
 
 _SHARED: dict[tuple[str, str, str], "MarketData"] = {}
 #: Part of every stage path; raise it when a derived table changes, so that older stages are not read.
-STAGE_VERSION = 2
+STAGE_VERSION = 3
 
 
 def _fingerprint(spark: SparkSession, data_dir: str) -> str:
@@ -80,13 +80,15 @@ class MarketData:
         if self.stage_dir is None:
             return build()
         path = os.path.join(self.stage_dir, name)
-        jvm = self.spark.sparkContext._jvm
-        hconf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        marker = jvm.org.apache.hadoop.fs.Path(os.path.join(path, "_SUCCESS"))
-        if not marker.getFileSystem(hconf).exists(marker):
+        if not self.is_written(path):
             build().write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
+    def is_written(self, path: str) -> bool:
+        """Whether a table was written to ``path`` completely, by this session or an earlier one."""
+        marker = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(path, "_SUCCESS"))
+        return marker.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
     @cached_property
     def bars(self) -> DataFrame:
         return self._stage("bars", lambda: bars_src.ingest_bars(self.raw("price_bars")))
@@ -127,6 +129,11 @@ class MarketData:
     def serving(self) -> DataFrame:
         return self._stage("serving", lambda: feat.serving_features(self.bars))
 
+    @cached_property
+    def scoring(self) -> DataFrame:
+        """Model inputs of every bar by the training formulas, without macro values."""
+        return self._stage("scoring", lambda: feat.scoring_features(self.metrics))
+
     @cached_property
     def analysis(self) -> DataFrame:
         return self._stage(

@@ -1,19 +1,21 @@
 """Model jobs: boosted trees and least squares, tuning over time folds, regimes,
-batch scoring of forecast requests, and the model leaderboard.
+batch scoring of forecast requests and what became of them, and the model leaderboard.
 
-Fitted models are stored under the session's stage folder (inside
-``spark.checkpoint.dir``) together with their feature lists and reloaded for
-scoring, so scoring always uses the stored model.
+Served models are stored in the stage folder of their input tables (inside
+``spark.checkpoint.dir``).  A later job or session on the same inputs loads them
+from there and fits nothing again.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import clean_ticker, next_weekday, parse_decimal, utc_date
+from tidemark.operators import boosting, explain, tuning
 from tidemark.operators import evaluation as ev
 from tidemark.operators import forecasts as fc
 from tidemark.operators import models as ml
@@ -62,17 +64,17 @@ def _ret_rows(md: MarketData, split: str) -> DataFrame:
     return md.return_split.filter(F.col("pooled_split") == split)
 
 
-def _model_path(md: MarketData, name: str) -> str | None:
-    return None if md.stage_dir is None else os.path.join(md.stage_dir, "models", name)
+def _stored_model(md: MarketData, name: str, fit: Callable[[], boosting.BoostedModel]) -> boosting.BoostedModel:
+    """The stored model of this name; it is fitted and stored first where no session has done so."""
+    def load() -> boosting.BoostedModel:
+        if md.stage_dir is None:
+            return fit()
+        path = os.path.join(md.stage_dir, "models", name)
+        if not md.is_written(path):
+            fit().save(md.spark, path)
+        return boosting.BoostedModel.load(md.spark, path)
 
-
-def _store(md: MarketData, model: ml.FittedModel) -> ml.FittedModel:
-    """Save a fitted model and return the reloaded copy used for scoring."""
-    path = _model_path(md, model.name)
-    if path is None:
-        return model
-    model.save(path)
-    return ml.FittedModel.load(md.spark, path)
+    return _memo(md, name, load)
 
 
 def linear_return_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,82 +84,53 @@ def linear_return_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return m.predict(_ret_rows(md, "test"))
 
 
-def vol_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Boosted trees for next-day volatility on all training features with the default settings."""
-    md = MarketData.shared(spark, data_dir)
-
-    def build():
-        return ml.fit_model("gbt", _vol_rows(md, "train"), FEATURE_COLUMNS, "target_vol_next", ml.gbt(ml.DEFAULT_TREES))
-
-    return _memo(md, "gbt", build).predict(_vol_rows(md, "test"))
-
+def _default_vol(md: MarketData) -> boosting.BoostedModel:
+    return _memo(md, "gbt", lambda: boosting.fit_boosted("gbt", _vol_rows(md, "train"), FEATURE_COLUMNS, "target_vol_next", boosting.DEFAULTS))
 
-def _vol_folds(md: MarketData) -> DataFrame:
-    return _memo(md, "vol_folds", lambda: splits.time_folds(_vol_rows(md, "train")).persist())
 
+def _default_return(md: MarketData) -> boosting.BoostedModel:
+    return _memo(md, "gbt_default", lambda: boosting.fit_boosted(
+        "gbt_default", _ret_rows(md, "train"), RETURN_FEATURES, "target_return_next", boosting.DEFAULTS))
 
-def _ret_folds(md: MarketData) -> DataFrame:
-    return _memo(md, "ret_folds", lambda: splits.time_folds(_ret_rows(md, "train")).persist())
 
-
-def _vol_grid(md: MarketData) -> DataFrame:
-    def build():
-        g = ml.grid_search(_vol_rows(md, "train"), _vol_folds(md), ml.VOL_GRID, SERVED_VOL_FEATURES,
-                           "target_vol_next", "r2", mean_start=True)
-        return g.cache()
-
-    return _memo(md, "vol_grid", build)
-
-
-def _ret_grid(md: MarketData) -> DataFrame:
-    def build():
-        g = ml.grid_search(_ret_rows(md, "train"), _ret_folds(md), ml.RETURN_GRID, RETURN_FEATURES,
-                           "target_return_next", "rmse")
-        return g.cache()
-
-    return _memo(md, "ret_grid", build)
+def vol_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Boosted trees for next-day volatility on all training features with the default settings."""
+    md = MarketData.shared(spark, data_dir)
+    return _default_vol(md).predict(_vol_rows(md, "test"))
 
 
 def vol_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """12 tree settings of the served volatility model over five time folds, by R-squared."""
-    g = _vol_grid(MarketData.shared(spark, data_dir))
-    return g.select(
-        "candidate", "fold", F.col("n_trees").cast("int").alias("n_trees"), F.col("max_depth").cast("int").alias("max_depth"),
-        "learning_rate", "r2", "mean_r2", "best",
-    )
+    md = MarketData.shared(spark, data_dir)
+    train = _vol_rows(md, "train")
+    return md._stage("vol_grid", lambda: tuning.grid_search(
+        train, splits.time_folds(train), tuning.VOL_GRID, SERVED_VOL_FEATURES, "target_vol_next", "r2", mean_start=True))
 
 
 def return_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """32 tree settings of the return model over five time folds, by RMSE."""
-    g = _ret_grid(MarketData.shared(spark, data_dir))
-    return g.select(
-        "candidate", "fold", F.col("n_trees").cast("int").alias("n_trees"), F.col("max_depth").cast("int").alias("max_depth"),
-        "learning_rate", "row_sample", "feature_sample", "rmse", "mean_rmse", "best",
-    )
+    md = MarketData.shared(spark, data_dir)
+    train = _ret_rows(md, "train")
+    return md._stage("return_grid", lambda: tuning.grid_search(
+        train, splits.time_folds(train), tuning.RETURN_GRID, RETURN_FEATURES, "target_return_next", "rmse"))
 
 
-def _best(grid: DataFrame, space: list[dict]) -> dict:
-    cand = grid.filter("best").select("candidate").first()[0]
-    return space[cand - 1]
+def _best(results: DataFrame, grid: list[dict]) -> dict:
+    """Settings of the best candidate, or the first ones where none could be scored."""
+    row = results.where("best").select("candidate").first()
+    return grid[row["candidate"] - 1 if row else 0]
 
 
-def _served_vol(md: MarketData) -> ml.FittedModel:
-    def build():
-        params = _best(_vol_grid(md), ml.VOL_GRID)
-        m = ml.fit_model("gbt_no_vol", _vol_rows(md, "train"), SERVED_VOL_FEATURES, "target_vol_next",
-                         ml.gbt(params), mean_start=True)
-        return _store(md, m)
+def _served_vol(md: MarketData) -> boosting.BoostedModel:
+    return _stored_model(md, "gbt_no_vol", lambda: boosting.fit_boosted(
+        "gbt_no_vol", _vol_rows(md, "train"), SERVED_VOL_FEATURES, "target_vol_next",
+        _best(vol_grid_search(md.spark, md.data_dir), tuning.VOL_GRID), mean_start=True))
 
-    return _memo(md, "served_vol", build)
 
-
-def _tuned_return(md: MarketData) -> ml.FittedModel:
-    def build():
-        params = _best(_ret_grid(md), ml.RETURN_GRID)
-        m = ml.fit_model("gbt_tuned", _ret_rows(md, "train"), RETURN_FEATURES, "target_return_next", ml.gbt(params))
-        return _store(md, m)
-
-    return _memo(md, "tuned_return", build)
+def _tuned_return(md: MarketData) -> boosting.BoostedModel:
+    return _stored_model(md, "gbt_tuned", lambda: boosting.fit_boosted(
+        "gbt_tuned", _ret_rows(md, "train"), RETURN_FEATURES, "target_return_next",
+        _best(return_grid_search(md.spark, md.data_dir), tuning.RETURN_GRID)))
 
 
 def served_vol_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,31 +142,24 @@ def served_vol_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def return_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Default and tuned boosted trees for the next-day return; the tuned one is stored."""
     md = MarketData.shared(spark, data_dir)
-    default = _memo(md, "gbt_default", lambda: ml.fit_model(
-        "gbt_default", _ret_rows(md, "train"), RETURN_FEATURES, "target_return_next", ml.gbt(ml.DEFAULT_TREES)))
     test = _ret_rows(md, "test")
-    return default.predict(test).unionByName(_tuned_return(md).predict(test))
+    return _default_return(md).predict(test).unionByName(_tuned_return(md).predict(test))
 
 
 def random_search_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Seeded random search of ten volatility settings validated on the last time fold."""
+    """Seeded random search of ten volatility settings validated on the last time fold; the best is refitted and stored."""
     md = MarketData.shared(spark, data_dir)
-    trials = ml.random_search(_vol_rows(md, "train"), _vol_folds(md), ml.VOL_GRID, SERVED_VOL_FEATURES, "target_vol_next")
-    best = trials.filter("best").first()
-    cand = ml.VOL_GRID[best["candidate"] - 1]
-    _memo(md, "random_best", lambda: _store(md, ml.fit_model(
-        "gbt_random_search", _vol_rows(md, "train"), SERVED_VOL_FEATURES, "target_vol_next", ml.gbt(cand), mean_start=True)))
+    train = _vol_rows(md, "train")
+    trials = md._stage("random_search", lambda: tuning.random_search(
+        train, splits.time_folds(train), tuning.VOL_GRID, SERVED_VOL_FEATURES, "target_vol_next"))
+    _stored_model(md, "gbt_random_search", lambda: boosting.fit_boosted(
+        "gbt_random_search", train, SERVED_VOL_FEATURES, "target_vol_next", _best(trials, tuning.VOL_GRID), mean_start=True))
     return trials
 
 
 def _regimes(md: MarketData) -> dict:
     def build():
-        params, history = rg.fit_regimes(md.training)
-        table = rg.params_table(md.spark, params, history)
-        path = _model_path(md, "regimes")
-        if path is not None:
-            table.write.mode("overwrite").parquet(path)
-            table = md.spark.read.parquet(path)
+        table = md._stage("models/regimes", lambda: rg.params_table(md.spark, *rg.fit_regimes(md.training)))
         return {"table": table, "params": rg.params_from_table(table)}
 
     return _memo(md, "regimes", build)
@@ -241,51 +207,48 @@ def prediction_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     return picked.select("request_id", "bar_date", *MODEL_INPUT_COLUMNS)
 
 
-def next_day_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every forecast request with the stored regime, volatility and return models."""
-    md = MarketData.shared(spark, data_dir)
-    inputs = prediction_inputs(spark, data_dir).withColumn("target_vol_next", F.lit(None).cast("double"))
-    vol = _served_vol(md)
-    ret = _tuned_return(md)
-    with_ma = inputs.join(
-        md.serving.select("ticker", "bar_date", "return_pct_lag_1").withColumn(
-            "return_ma_20", F.avg("return_pct_lag_1").over(
-                Window.partitionBy("ticker").orderBy("bar_date").rowsBetween(-19, 0))
-        ).drop("return_pct_lag_1"),
-        ["ticker", "bar_date"], "left",
-    )
-    keyed = with_ma.withColumn("_key", F.col("request_id"))
-    pv = vol.pipeline.transform(vol.space.transform(keyed)).select("_key", (F.col("prediction") + F.lit(vol.offset)).alias("predicted_volatility"))
-    pr = ret.pipeline.transform(ret.space.transform(keyed)).select("_key", (F.col("prediction") + F.lit(ret.offset)).alias("_raw_return"))
-    states = rg.decode_regimes(md.serving, _regimes(md)["params"]).select("ticker", "bar_date", "state")
-    out = keyed.join(pv, "_key").join(pr, "_key").join(states, ["ticker", "bar_date"], "left")
-    pred_ret = fc.scale_return("_raw_return")
-    return out.select(
+def _forecast_requests(md: MarketData) -> DataFrame:
+    inputs = prediction_inputs(md.spark, md.data_dir).select("request_id", "ticker", "bar_date", *MACRO_COLUMNS)
+    # Models were trained on other formulas than those of the serving features, so they get their inputs by the former.
+    rows = inputs.join(md.scoring, ["ticker", "bar_date"], "left")
+    vol, ret = _served_vol(md), _tuned_return(md)
+    scored = vol.score(rows).withColumnRenamed("prediction", "_vol")
+    scored = ret.score(scored).withColumnRenamed("prediction", "_return")
+    states = rg.decode_regimes(md.metrics, _regimes(md)["params"]).select("ticker", "bar_date", F.col("state").cast("int").alias("regime_state"))
+    volatility, change = fc.scale_return("_vol"), fc.scale_return("_return")
+    return scored.join(states, ["ticker", "bar_date"], "left").select(
         "request_id",
         "ticker",
         "bar_date",
         next_weekday("bar_date").alias("forecast_date"),
-        F.col("state").cast("int").alias("regime_state"),
-        F.when(F.col("state") == 1, F.lit("Bullish")).otherwise(F.lit("Bearish")).alias("regime_label"),
-        "predicted_volatility",
-        pred_ret.alias("predicted_return"),
-        (F.col("close") * (1 + pred_ret)).alias("predicted_price"),
-        F.when(pred_ret > 0, F.lit("Up")).otherwise(F.lit("Down/Flat")).alias("direction"),
-        ((F.abs("predicted_volatility") < 0.1) & (F.abs(pred_ret) < 0.1)).alias("plausible"),
+        "regime_state",
+        F.when(F.col("regime_state") == 1, F.lit("Bullish")).otherwise(F.lit("Bearish")).alias("regime_label"),
+        volatility.alias("predicted_volatility"),
+        change.alias("predicted_return"),
+        (F.col("close") * (1 + change)).alias("predicted_price"),
+        F.when(change > 0, F.lit("Up")).otherwise(F.lit("Down/Flat")).alias("direction"),
+        ((F.abs(volatility) < 0.1) & (F.abs(change) < 0.1)).alias("plausible"),
     )
 
 
+def next_day_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every forecast request with the stored regime, volatility and return models, and keep the forecasts as a table."""
+    md = MarketData.shared(spark, data_dir)
+    return md._stage("forecasts", lambda: _forecast_requests(md))
+
+
+def forecast_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare every kept forecast with the ticker's next bar, whenever it came: price, volatility and direction."""
+    md = MarketData.shared(spark, data_dir)
+    return fc.with_outcomes(next_day_forecast(spark, data_dir), md.metrics)
+
+
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volatility and return models scored against their naive baselines, with winners by R-squared."""
     md = MarketData.shared(spark, data_dir)
-    vol_test, ret_test = _vol_rows(md, "test"), _ret_rows(md, "test")
-    gbt = _memo(md, "gbt", lambda: ml.fit_model("gbt", _vol_rows(md, "train"), FEATURE_COLUMNS, "target_vol_next", ml.gbt(ml.DEFAULT_TREES)))
-    vol = vol_baselines(md).unionByName(gbt.predict(vol_test)).unionByName(_served_vol(md).predict(vol_test))
-    linear = ml.fit_model("linear", _ret_rows(md, "train"), RETURN_FEATURES, "target_return_next", ml.linear())
-    default = _memo(md, "gbt_default", lambda: ml.fit_model(
-        "gbt_default", _ret_rows(md, "train"), RETURN_FEATURES, "target_return_next", ml.gbt(ml.DEFAULT_TREES)))
-    ret = (return_baselines(md).unionByName(linear.predict(ret_test)).unionByName(default.predict(ret_test))
-           .unionByName(_tuned_return(md).predict(ret_test)))
+    vol_test = _vol_rows(md, "test")
+    vol = vol_baselines(md).unionByName(_default_vol(md).predict(vol_test)).unionByName(_served_vol(md).predict(vol_test))
+    ret = return_baselines(md).unionByName(linear_return_model(spark, data_dir)).unionByName(return_boosted_trees(spark, data_dir))
     pred = vol.withColumn("task", F.lit("volatility")).unionByName(ret.withColumn("task", F.lit("return")))
     board = ev.leaderboard(pred, "naive", task_col="task", change=False)
     return board.select("task", "model", F.col("n").cast("bigint").alias("n"), "rmse", "mae", "r2", "dm_p", "winner")
@@ -293,8 +256,6 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shapley_explanations(spark: SparkSession, data_dir: str, permutations: int = 8) -> DataFrame:
     """Per-row, per-feature Shapley values of the stored volatility model on the test rows, with importance."""
-    from tidemark.operators import explain
-
     md = MarketData.shared(spark, data_dir)
     shap = explain.shapley_values(_served_vol(md), _vol_rows(md, "test"), permutations)
     return shap.join(explain.importance(shap), "feature").select(
