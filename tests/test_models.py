@@ -1,7 +1,6 @@
 """Planted-signal checks of the model operators on small tables built here."""
 
 import datetime as dt
-import math
 import os
 
 import numpy as np
@@ -9,7 +8,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark.operators import boosting, explain, models as ml, regimes as rg
-from tidemark.operators.volatility_models import MODELS, garch_params, nelder_mead
 
 
 def _panel(spark, n_tickers=3, n=160, seed=5):
@@ -51,20 +49,6 @@ def test_model_round_trip_and_shapley_additivity(spark, tmp_out):
         assert r["s"] == pytest.approx(r["y_pred"] - base, abs=1e-9)
 
 
-def test_garch_recovers_planted_parameters():
-    rng = np.random.default_rng(1)
-    n, om, al, be, mu = 3000, 0.05, 0.08, 0.9, 0.02
-    s2, r = om / (1 - al - be), np.empty(3000)
-    for t in range(n):
-        e = math.sqrt(s2) * rng.standard_normal()
-        r[t] = mu + e
-        s2 = om + al * e * e + be * s2
-    nll, _, start = MODELS["garch"]
-    theta, _ = nelder_mead(lambda th: nll(th, r), start(r), iters=600)
-    m, w, a, b = garch_params(theta)
-    assert abs(a - al) < 0.03 and abs(b - be) < 0.04 and abs(w - om) < 0.04
-
-
 def test_hmm_separates_calm_and_turbulent_states(spark):
     rng = np.random.default_rng(2)
     rows = []

@@ -9,6 +9,7 @@ from tidemark.operators import evaluation as ev
 from tidemark.operators import forecasts as fc
 from tidemark.operators.reports import latest_n
 from tidemark.plans.context import MarketData
+from tidemark.operators.volatility_models import volatility_model_forecasts
 
 
 def _vol_test(md: MarketData) -> DataFrame:
@@ -108,15 +109,18 @@ def rank_information_coefficient(spark: SparkSession, data_dir: str) -> DataFram
     return out.select("model", "ticker", F.col("n").cast("bigint").alias("n"), "ic")
 
 
-def garch_vol_forecast(spark: SparkSession, data_dir: str, refit_every: int = 1) -> DataFrame:
-    """GARCH(1,1) one-step volatility forecasts, refitted on an expanding window for each test row."""
-    from tidemark.operators.volatility_models import volatility_model_forecasts
+def garch_vol_forecast_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """GARCH(1,1) volatility forecast of every test row, fitted on all rows before it, with the fitted parameters."""
+    return volatility_model_forecasts(MarketData.shared(spark, data_dir).training_split, "garch", through_row=False)
+
 
-    return volatility_model_forecasts(MarketData.shared(spark, data_dir).training_split, "garch", refit_every)
+def garch_vol_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """GARCH(1,1) one-step volatility forecasts, refitted on an expanding window for each test row."""
+    rows = MarketData.shared(spark, data_dir).training_split
+    return volatility_model_forecasts(rows, "garch").select("model", "ticker", "bar_date", "y_true", "y_pred")
 
 
-def egarch_vol_forecast(spark: SparkSession, data_dir: str, refit_every: int = 1) -> DataFrame:
+def egarch_vol_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """EGARCH(1,1,1) one-step volatility forecasts, refitted on an expanding window for each test row."""
-    from tidemark.operators.volatility_models import volatility_model_forecasts
-
-    return volatility_model_forecasts(MarketData.shared(spark, data_dir).training_split, "egarch", refit_every)
+    rows = MarketData.shared(spark, data_dir).training_split
+    return volatility_model_forecasts(rows, "egarch").select("model", "ticker", "bar_date", "y_true", "y_pred")
