@@ -345,3 +345,25 @@ def table_contract_audit(spark: SparkSession, tables: dict[str, str], keys: dict
             (name, "key_nulls", "warn" if nulls > 0 else "pass", nulls),
         ]
     return spark.createDataFrame(findings, "table_name string, check_name string, severity string, detail bigint")
+
+
+def feature_skew(training: DataFrame, serving: DataFrame, features: list[str]) -> DataFrame:
+    """Compare features as computed for training and for serving on the same ticker and day, one row per feature.
+
+    ``differing_share`` is the share of rows whose two values differ by more than a millionth of the larger one.  Rows that
+    only one side has do not count.
+    """
+    def side(df: DataFrame, prefix: str) -> DataFrame:
+        return df.select("ticker", "bar_date", *(F.col(c).cast("double").alias(f"{prefix}_{c}") for c in features))
+
+    both = side(training, "t").join(side(serving, "s"), ["ticker", "bar_date"])
+    rows = []
+    for name in features:
+        t, s = F.col(f"t_{name}"), F.col(f"s_{name}")
+        apart = F.abs(s - t)
+        rows.append(F.struct(
+            F.lit(name).alias("feature"), F.count("*").alias("n"), F.avg(t).alias("mean_training"), F.avg(s).alias("mean_serving"),
+            F.stddev_samp(t).alias("std_training"), F.stddev_samp(s).alias("std_serving"),
+            F.try_divide(F.stddev_samp(s), F.stddev_samp(t)).alias("std_ratio"), F.avg(apart).alias("mean_abs_diff"),
+            F.avg((apart > 1e-6 * F.greatest(F.abs(s), F.abs(t))).cast("double")).alias("differing_share")))
+    return both.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))

@@ -93,3 +93,32 @@ def ingest_bars(raw: DataFrame) -> DataFrame:
     bar is kept when it is the latest version of its day.
     """
     return latest_bars(valid_bar_rows(raw))
+
+
+def bars_from_wide(downloads: list[DataFrame], date_column: str = "date", separator: str = "|") -> DataFrame:
+    """Bars (ticker, bar_date, open, high, low, close, volume) of wide vendor downloads.
+
+    A download has a row per day and a text column per price field and ticker, named like ``close|ABC``; tickers may be
+    spread over any number of downloads.  A day gives a bar where the close reads as a number; other fields that do not
+    are null.  Other columns are ignored.  Each row is taken apart where it lies, without a shuffle.
+    """
+    fields = ["open", "high", "low", "close", "volume"]
+    out = None
+    for wide in downloads:
+        tickers = dict.fromkeys(name.split(separator, 1)[1] for name in wide.columns if name.split(separator, 1)[0] == "close" and separator in name)
+
+        def cell(field: str, ticker: str, wide: DataFrame = wide) -> Column:
+            name = f"{field}{separator}{ticker}"
+            return F.col("`" + name.replace("`", "``") + "`").cast("string") if name in wide.columns else F.lit(None).cast("string")
+
+        if not tickers:
+            continue
+        cells = F.array(*(F.struct(F.lit(ticker).alias("ticker"), *(cell(field, ticker).alias(field) for field in fields)) for ticker in tickers))
+        rows = wide.select(F.col(date_column).cast("date").alias("bar_date"), F.inline(cells))
+        out = rows if out is None else out.unionByName(rows)
+    if out is None:
+        raise ValueError("no download has a column for the close of a ticker")
+    prices = [F.col(field).try_cast("double").alias(field) for field in fields[:-1]]
+    # Some vendors write whole numbers with a decimal point.
+    volume = F.coalesce(F.col("volume").try_cast("bigint"), F.col("volume").try_cast("decimal(38,6)").try_cast("bigint")).alias("volume")
+    return out.select("ticker", "bar_date", *prices, volume).where("close is not null and not isnan(close)")

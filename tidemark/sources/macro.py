@@ -8,6 +8,10 @@ broadcast hint is given (see :mod:`tidemark.operators.asof`).
 
 from __future__ import annotations
 
+import datetime as dt
+import heapq
+
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -77,6 +81,39 @@ def macro_daily(observations: DataFrame) -> DataFrame:
     return _wide(intervals, "date")
 
 
+def _known_values(series: pd.DataFrame) -> pd.DataFrame:
+    """Value of one series from each day on which something was published: that of its latest non-missing observation."""
+    rows = series.assign(date=series[["obs_date", "vintage_date"]].max(axis=1)).sort_values(["date", "vintage_date"])
+    values: dict = {}
+    newest: list = []
+    out = []
+    for date, published in rows.groupby("date", sort=True):
+        for obs, value in zip(published["obs_date"], published["value"], strict=True):
+            values[obs] = value
+            if not pd.isna(value):
+                heapq.heappush(newest, -obs.toordinal())
+        while newest and pd.isna(values[dt.date.fromordinal(-newest[0])]):
+            heapq.heappop(newest)
+        out.append((date, values[dt.date.fromordinal(-newest[0])] if newest else None))
+    known = pd.DataFrame(out, columns=["date", "value"]).astype({"value": "float64"})
+    return known.assign(series_id=series["series_id"].iloc[0])[["series_id", "date", "value"]]
+
+
+def published_macro(observations: DataFrame, last_day: dt.date) -> DataFrame:
+    """Calendar-day macro table up to ``last_day`` that holds on each day only what was published by then.
+
+    An observation has the value of its latest vintage so far, and a series that of its latest observation with a value.
+    Later revisions change later days alone.  The observations have a fixed size, so a task can hold a series.
+    """
+    ids = [sid for sid, _ in MACRO_SERIES]
+    known = observations.where(F.col("series_id").isin(ids)).select("series_id", "obs_date", "vintage_date", "value").groupBy("series_id").applyInPandas(
+        _known_values, "series_id string, date date, value double")
+    following = F.lead("date").over(Window.partitionBy("series_id").orderBy("date"))
+    until = F.coalesce(F.date_sub(following, 1), F.greatest("date", F.lit(last_day)))
+    days = known.withColumn("until", until).select("series_id", "value", F.explode(F.sequence("date", "until")).alias("date"))
+    return _wide(days, "date")
+
+
 def trading_day_macro(observations: DataFrame, bars: DataFrame) -> DataFrame:
     """Macro values aligned to the distinct trading dates of the bars.
 

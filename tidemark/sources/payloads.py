@@ -16,7 +16,7 @@ from tidemark.functions import clean_ticker, parse_decimal
 
 S = T.StringType()
 
-_EARNING = T.StructType([T.StructField("fiscalDateEnding", S), T.StructField("reportedEPS", S)])
+_EARNING = T.StructType([T.StructField("fiscalDateEnding", S), T.StructField("reportedDate", S), T.StructField("reportedEPS", S)])
 _REPORT = T.StructType(
     [
         T.StructField("fiscalDateEnding", S),
@@ -191,6 +191,23 @@ def parse_fundamentals(payloads: DataFrame) -> DataFrame:
     return fundamentals_from_replies(usable_fundamental_replies(payloads))
 
 
+def published_fundamentals(payloads: DataFrame) -> DataFrame:
+    """Fundamentals as they became known: (ticker, published, fiscal_date, values), one row for each newest quarter.
+
+    A quarter is published on the reported date of its earnings; one without a readable date never is, and one that comes
+    after a later quarter never is the newest.
+    """
+    replies = usable_fundamental_replies(payloads)
+    listed = replies.where("feed = 'EARNINGS'").select("ticker", F.posexplode("j.quarterlyEarnings").alias("pos", "e")).select(
+        "ticker", "pos", F.col("e.fiscalDateEnding").try_cast("date").alias("date"), F.col("e.reportedDate").try_cast("date").alias("published"))
+    # The first element counts where a quarter is listed twice, with or without a date.
+    released = listed.groupBy("ticker", "date").agg(F.min_by(F.struct("published"), "pos")["published"].alias("published"))
+    rows = fundamentals_from_replies(replies).join(released.where("published is not null"), ["ticker", "date"])
+    known = F.max("date").over(Window.partitionBy("ticker").orderBy("published"))
+    return rows.withColumn("_newest", known).where("date = _newest").select(
+        "ticker", "published", F.col("date").alias("fiscal_date"), *FUNDAMENTAL_COLUMNS[2:])
+
+
 def parse_profiles(payloads: DataFrame) -> DataFrame:
     """Company profile dimension from company-overview replies.
 
