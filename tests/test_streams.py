@@ -2,10 +2,13 @@
 
 import os
 
+from pyspark.sql import functions as F
+
 from tidemark.plans.context import MarketData
 from tidemark.sources.tables import read_raw
 from tidemark.streaming import bars as bar_streams
 from tidemark.streaming import fundamentals as fund_stream
+from tidemark.streaming import tables
 
 
 def _split_files(spark, df, folder, parts, seed):
@@ -35,6 +38,7 @@ def test_bar_upsert_and_snapshot_equal_batch(spark, small_dir, tmp_out):
     bar_streams.run_bar_upsert(spark, landing, table, os.path.join(tmp_out, "q"), ck, max_files_per_trigger=1).awaitTermination()
     md = MarketData(spark, small_dir, stage_root="")
     assert _as_set(bar_streams.bars_table(spark, table)) == _as_set(md.bars)
+    assert sorted(bar_streams.rejected_table(spark, os.path.join(tmp_out, "q")).collect()) == sorted(md.rejected.collect())
     snap = os.path.join(tmp_out, "snap")
     bar_streams.run_market_snapshot(spark, landing, snap, os.path.join(tmp_out, "ck2"), max_files_per_trigger=1,
                                     processing_time=None).awaitTermination()
@@ -54,7 +58,6 @@ def test_fundamentals_stream_equals_batch(spark, small_dir, tmp_out):
     # Payloads arrive in request order, one file per slice of time.
     ordered = raw.orderBy("requested_at", "payload_id")
     n = ordered.count()
-    from pyspark.sql import functions as F
     from pyspark.sql import Window
 
     sliced = ordered.withColumn("_s", (F.row_number().over(Window.orderBy("requested_at", "payload_id")) * 3 / (n + 1)).cast("int"))
@@ -65,3 +68,24 @@ def test_fundamentals_stream_equals_batch(spark, small_dir, tmp_out):
                                         max_files_per_trigger=1).awaitTermination()
     md = MarketData(spark, small_dir, stage_root="")
     assert _as_set(fund_stream.fundamentals_table(spark, table)) == _as_set(md.fundamentals)
+
+
+def test_a_batch_rewrites_only_the_buckets_it_touches(spark, tmp_out):
+    ddl, bucket = "k bigint, v bigint", F.pmod("k", F.lit(4))
+
+    def keep_greatest(stored, new):
+        return stored.unionByName(new).groupBy("k").agg(F.max("v").alias("v"))
+
+    def batch(epoch, rows):
+        tables.update_buckets(spark.createDataFrame(rows, ddl), tmp_out, epoch, ddl, bucket, keep_greatest)
+        return dict(map(tuple, tables.read_updated(spark, tmp_out, ddl).collect()))
+
+    assert batch(0, [(0, 5), (1, 5), (4, 1)]) == {0: 5, 1: 5, 4: 1}
+    assert batch(1, [(4, 9), (0, 2)]) == {0: 5, 1: 5, 4: 9}
+    assert [d for d in os.listdir(os.path.join(tmp_out, "data", "epoch=1")) if d.startswith("_bucket_")] == ["_bucket_=0"]
+    # A batch that is replayed after it was stored changes nothing, whatever it holds; so does one without rows.
+    assert batch(1, [(4, 99)]) == {0: 5, 1: 5, 4: 9}
+    assert batch(2, []) == {0: 5, 1: 5, 4: 9}
+    # A batch that stopped before its index was written leaves the table as it was, and runs again.
+    os.makedirs(os.path.join(tmp_out, "data", "epoch=3", "_bucket_=1"))
+    assert batch(3, [(1, 7), (3, 3)]) == {0: 5, 1: 7, 3: 3, 4: 9}

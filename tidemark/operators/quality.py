@@ -347,6 +347,30 @@ def table_contract_audit(spark: SparkSession, tables: dict[str, str], keys: dict
     return spark.createDataFrame(findings, "table_name string, check_name string, severity string, detail bigint")
 
 
+def written_table_audit(df: DataFrame, name: str) -> DataFrame:
+    """One row on a stored table: its size, tickers, dates, surplus copies of rows and rows with a null.
+
+    ``passed`` asks for rows and for no copies; nulls are reported only.  Copies are found among rows whose 64-bit hash
+    occurs more than once, so a table without copies shuffles one number a row.
+    """
+    day = next((c for c in ("bar_date", "date") if c in df.columns), None)
+    any_null = F.greatest(*(F.col(c).isNull() for c in df.columns)) if len(df.columns) > 1 else F.col(df.columns[0]).isNull()
+    size = df.agg(
+        F.count("*").alias("row_count"),
+        (F.count_distinct("ticker") if "ticker" in df.columns else F.lit(None).cast("bigint")).alias("ticker_count"),
+        *(f(day).alias(n) if day else F.lit(None).cast("date").alias(n) for f, n in ((F.min, "first_date"), (F.max, "last_date"))),
+        F.count_if(any_null).alias("rows_with_nulls"))
+    hashed = df.withColumn("_hash", F.xxhash64(*df.columns))
+    repeated = hashed.groupBy("_hash").agg(F.count("*").alias("_n")).where("_n > 1").select("_hash")
+    copies = hashed.join(repeated, "_hash", "left_semi").groupBy(*df.columns).agg((F.count("*") - 1).alias("_surplus"))
+    surplus = copies.agg(F.coalesce(F.sum("_surplus"), F.lit(0)).alias("duplicate_rows"))
+    # Both sides are one row.
+    return size.join(surplus, F.lit(True)).select(
+        F.lit(name).alias("table_name"), "row_count", F.lit(len(df.columns)).cast("int").alias("column_count"), "ticker_count",
+        "first_date", "last_date", "duplicate_rows", "rows_with_nulls",
+        ((F.col("row_count") > 0) & (F.col("duplicate_rows") == 0)).alias("passed"))
+
+
 def feature_skew(training: DataFrame, serving: DataFrame, features: list[str]) -> DataFrame:
     """Compare features as computed for training and for serving on the same ticker and day, one row per feature.
 

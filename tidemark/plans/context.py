@@ -53,15 +53,15 @@ def _fingerprint(spark: SparkSession, data_dir: str) -> str:
 
 
 class MarketData:
-    """Raw and derived tables of one data folder."""
+    """Raw and derived tables of one data folder; with ``tables_dir`` the derived ones are built anew in that folder."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, stage_root: str | None = None):
+    def __init__(self, spark: SparkSession, data_dir: str, stage_root: str | None = None, tables_dir: str | None = None):
         self.spark = spark
         self.data_dir = data_dir
         ship_package(spark)
         root = stage_root if stage_root is not None else spark.conf.get("spark.checkpoint.dir", None)
-        self.stage_dir = None
-        if root:
+        self.stage_dir = tables_dir
+        if root and not tables_dir:
             self.stage_dir = os.path.join(root, f"tidemark-stages-{STAGE_VERSION}", _fingerprint(spark, data_dir))
 
     @classmethod

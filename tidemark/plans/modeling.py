@@ -182,6 +182,32 @@ def regime_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return rg.regime_profile(rg.decode_regimes(md.training, _regimes(md)["params"]))
 
 
+def regime_feature_gain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test scores of the stored volatility and return models, each as it stands and fitted again with the market regime.
+
+    The regimes come from a model of the task's training rows, and each row has the regime that was known on its day.
+    """
+    md = MarketData.shared(spark, data_dir)
+    tasks = [("volatility", _vol_rows, _served_vol, vol_grid_search, tuning.VOL_GRID, True),
+             ("return", _ret_rows, _tuned_return, return_grid_search, tuning.RETURN_GRID, False)]
+    scored = None
+    for task, rows, served, search, grid, mean_start in tasks:
+        plain, train = served(md), rows(md, "train")
+        params = md._stage(f"models/{task}_regimes", lambda train=train: rg.params_table(spark, *rg.fit_regimes(train)))
+        regimes = md._stage(f"{task}_regimes", lambda params=params: rg.known_regimes(md.training, rg.params_from_table(params)))
+        name = f"{plain.name}_with_regime"
+        richer = _stored_model(md, name, lambda: boosting.fit_boosted(
+            name, train.join(regimes, ["ticker", "bar_date"], "left"), [*plain.features, "regime"], plain.target,
+            _best(search(spark, data_dir), grid), mean_start=mean_start))
+        test = rows(md, "test")
+        both = plain.predict(test).withColumn("model", F.lit("plain")).unionByName(
+            richer.predict(test.join(regimes, ["ticker", "bar_date"], "left")).withColumn("model", F.lit("with regime")))
+        both = both.withColumn("task", F.lit(task))
+        scored = both if scored is None else scored.unionByName(both)
+    board = ev.leaderboard(scored, "plain", task_col="task", change=False)
+    return board.select("task", (F.col("model") != "plain").alias("with_regime"), "n", "rmse", "r2", "dm_p", "winner")
+
+
 def prediction_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 30-column model input of every forecast request: latest serving features plus scenario macro values."""
     md = MarketData.shared(spark, data_dir)

@@ -4,8 +4,8 @@ Usable replies stream in (any batching); a stateful step per ticker holds the
 earliest-requested usable reply of each feed received so far and releases
 the three chosen replies the moment the set is complete, after which the
 ticker is closed for good.  Each micro-batch parses the released replies with
-the batch parser and appends them; an anti-join on stored tickers makes a
-replayed batch add nothing.
+the batch parser and appends them as a part of its own; a replayed batch finds
+its part and adds nothing.
 """
 
 from __future__ import annotations
@@ -20,9 +20,12 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from tidemark.sources import payloads as payload_src
 from tidemark.sources.tables import VENDOR_PAYLOADS
 from tidemark.session import ship_package
-from tidemark.streaming.tables import read_version, write_version
+from tidemark.streaming.tables import append_part, read_appended
 
 RELEASED_DDL = "ticker string, feed string, requested_at timestamp, payload_id bigint, payload string"
+FUNDAMENTALS_DDL = (
+    "ticker string, date date, reported_eps double, revenue double, net_income double, total_assets double, total_debt double"
+)
 _STATE_DDL = "chosen string, done boolean"
 
 
@@ -66,19 +69,10 @@ def released_replies(payloads: DataFrame) -> DataFrame:
     )
 
 
-def _fund_schema(spark: SparkSession):
-    return spark.createDataFrame(
-        [], "ticker string, date date, reported_eps double, revenue double, net_income double, total_assets double, total_debt double"
-    ).schema
-
-
-def append_batch(spark: SparkSession, batch: DataFrame, epoch: int, table: str) -> None:
-    """Parse released replies and append rows of tickers not stored yet (a new table version)."""
-    stored = read_version(spark, table, _fund_schema(spark), before=epoch)
+def append_batch(batch: DataFrame, epoch: int, table: str) -> None:
+    """Parse the released replies of tickers that are now complete and append their rows."""
     parsed = payload_src.usable_fundamental_rows(batch.withColumn("request", F.col("ticker")))
-    rows = payload_src.fundamentals_from_replies(parsed.select("ticker", "feed", "requested_at", "payload_id", "j"))
-    new = rows.join(stored.select("ticker").distinct(), "ticker", "left_anti")
-    write_version(stored.unionByName(new), table, epoch)
+    append_part(payload_src.fundamentals_from_replies(parsed.select("ticker", "feed", "requested_at", "payload_id", "j")), table, epoch)
 
 
 def run_fundamentals_ingest(spark: SparkSession, source_dir: str, table: str, checkpoint: str,
@@ -91,11 +85,11 @@ def run_fundamentals_ingest(spark: SparkSession, source_dir: str, table: str, ch
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     released = released_replies(reader.parquet(source_dir))
     writer = released.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(
-        lambda df, epoch: append_batch(spark, df, epoch, table)
+        lambda df, epoch: append_batch(df, epoch, table)
     )
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
     return writer.start()
 
 
 def fundamentals_table(spark: SparkSession, table: str) -> DataFrame:
-    return read_version(spark, table, _fund_schema(spark))
+    return read_appended(spark, table, FUNDAMENTALS_DDL)

@@ -1,45 +1,84 @@
-"""Versioned Parquet tables written by streaming micro-batches.
+"""Parquet tables that streaming micro-batches extend or update, without rewriting what a batch does not touch.
 
-Each micro-batch writes a complete new version ``epoch=<id>`` of the table;
-readers take the greatest completed version.  A replayed batch recomputes its
-version from the version before it and overwrites the same folder, so replays
-change nothing, and a crash mid-write leaves the previous version readable.
+Each batch writes one part, ``epoch=<id>``, which counts once its write is complete.  A replayed batch finds its part
+complete and changes nothing, and a crash within a write leaves the earlier parts readable.
+
+* An appended table is all of its parts together.
+* An updated table is cut into buckets.  A batch rewrites the buckets that its rows fall into; a small index, written
+  after them, tells which part holds the current version of each bucket.
+
+A table belongs to one stream checkpoint, whose batch ids it follows.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+
+INDEX_DDL = "bucket bigint, epoch bigint"
+
+
+def _parts(spark: SparkSession, root: str) -> list[int]:
+    """Epochs of all parts below ``root``, complete or not, newest first."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [status.getPath().getName() for status in fs.listStatus(p)] if fs.exists(p) else []
+    return sorted((int(name.split("=", 1)[1]) for name in names if name.startswith("epoch=")), reverse=True)
+
+
+def _part(root: str, epoch: int) -> str:
+    return os.path.join(root, f"epoch={epoch}")
+
+
+def is_complete(spark: SparkSession, root: str, epoch: int) -> bool:
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(_part(root, epoch), "_SUCCESS"))
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
+def append_part(rows: DataFrame, root: str, epoch: int) -> None:
+    """Add a batch's rows to the table, once."""
+    if not is_complete(rows.sparkSession, root, epoch):
+        rows.write.mode("overwrite").parquet(_part(root, epoch))
+
+
+def read_appended(spark: SparkSession, root: str, ddl: str) -> DataFrame:
+    """All rows appended so far."""
+    paths = [_part(root, epoch) for epoch in _parts(spark, root) if is_complete(spark, root, epoch)]
+    return spark.read.schema(ddl).parquet(*paths) if paths else spark.createDataFrame([], ddl)
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
+def _bucket_epochs(spark: SparkSession, root: str) -> dict[int, int]:
+    """The epoch that holds each bucket's current version: one number a bucket."""
+    index = os.path.join(root, "index")
+    newest = next((epoch for epoch in _parts(spark, index) if is_complete(spark, index, epoch)), None)
+    return {} if newest is None else {r["bucket"]: r["epoch"] for r in spark.read.schema(INDEX_DDL).parquet(_part(index, newest)).collect()}
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
+def _read_buckets(spark: SparkSession, root: str, ddl: str, epochs: dict[int, int]) -> DataFrame:
+    paths = [os.path.join(_part(os.path.join(root, "data"), epoch), f"_bucket_={bucket}") for bucket, epoch in sorted(epochs.items())]
+    return spark.read.schema(ddl).parquet(*paths) if paths else spark.createDataFrame([], ddl)
 
-def completed_versions(spark: SparkSession, root: str) -> list[int]:
-    """Epochs of the table whose write completed, ascending."""
-    fs, p = _fs(spark, root)
-    if not fs.exists(p):
-        return []
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if name.startswith("epoch=") and fs.exists(st.getPath().suffix("/_SUCCESS")):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
 
+def update_buckets(rows: DataFrame, root: str, epoch: int, ddl: str, bucket: Column,
+                   merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+    """Merge a batch into the buckets that it touches, once; ``merge`` takes their stored rows and the new ones.
 
-def read_version(spark: SparkSession, root: str, schema: T.StructType, before: int | None = None) -> DataFrame:
-    """The latest completed version (optionally the latest before epoch ``before``), or an empty table."""
-    versions = [v for v in completed_versions(spark, root) if before is None or v < before]
-    if not versions:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(os.path.join(root, f"epoch={versions[-1]}"))
+    ``bucket`` is a whole number that depends on the key only.
+    """
+    spark = rows.sparkSession
+    if is_complete(spark, os.path.join(root, "index"), epoch):
+        return
+    epochs = _bucket_epochs(spark, root)
+    touched = [row[0] for row in rows.select(bucket.cast("bigint")).distinct().collect()]
+    stored = _read_buckets(spark, root, ddl, {b: epochs[b] for b in touched if b in epochs})
+    merged = merge(stored, rows).withColumn("_bucket_", bucket.cast("bigint"))
+    merged.repartition("_bucket_").write.mode("overwrite").partitionBy("_bucket_").parquet(_part(os.path.join(root, "data"), epoch))
+    index = sorted({**epochs, **dict.fromkeys(touched, epoch)}.items())
+    spark.createDataFrame(index, INDEX_DDL).coalesce(1).write.mode("overwrite").parquet(_part(os.path.join(root, "index"), epoch))
 
 
-def write_version(df: DataFrame, root: str, epoch: int) -> None:
-    df.write.mode("overwrite").parquet(os.path.join(root, f"epoch={epoch}"))
+def read_updated(spark: SparkSession, root: str, ddl: str) -> DataFrame:
+    """The current version of every bucket."""
+    return _read_buckets(spark, root, ddl, _bucket_epochs(spark, root))
