@@ -5,9 +5,11 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tidemark.operators import boosting, explain, models as ml, regimes as rg
+from tidemark.operators.ranks import spread_rank
 
 
 def _panel(spark, n_tickers=3, n=160, seed=5):
@@ -22,11 +24,51 @@ def _panel(spark, n_tickers=3, n=160, seed=5):
 
 def test_linear_model_recovers_planted_coefficients(spark):
     df = _panel(spark)
-    m = ml.fit_model("linear", df, ["a", "b"], "y", ml.linear())
+    m = ml.fit_linear("linear", df, ["a", "b"], "y")
     pred = m.predict(df).toPandas()
     assert np.allclose(pred["y_true"], pred["y_pred"], atol=1e-6)
 
 
+def test_linear_model_equals_dense_least_squares(spark):
+    rng = np.random.default_rng(7)
+    n, tickers = 400, 9
+    ticker, a, b = rng.integers(0, tickers, n), rng.normal(size=n), rng.normal(size=n)
+    # The third feature is the sum of two others up to a ticker's level, and the last one never changes.
+    c, y = a + b + 0.3 * ticker, a - 2 * b + 0.1 * ticker + rng.normal(0, 0.1, n)
+    rows = [(f"T{t}", dt.date(2020, 1, 1) + dt.timedelta(days=i), *map(float, x), 4.0, float(v))
+            for i, (t, *x, v) in enumerate(zip(ticker, a, b, c, y))]
+    df = spark.createDataFrame(rows, "ticker string, bar_date date, a double, b double, c double, d double, y double")
+    m = ml.fit_linear("linear", df, ["a", "b", "c", "d"], "y")
+    x = np.stack([(v - np.median(v)) / (np.subtract(*np.percentile(v, [75, 25])) or 1.0) for v in (a, b, c, np.full(n, 4.0))], axis=1)
+    design = np.hstack([x, (ticker[:, None] == np.arange(1, tickers)).astype(float)])
+    beta = np.linalg.lstsq(design - design.mean(axis=0), y - y.mean(), rcond=1e-10)[0]
+    intercept = y.mean() - design.mean(axis=0) @ beta
+    assert np.allclose(list(m.coefficients.values()), beta[:4], atol=1e-8) and m.intercept == pytest.approx(intercept, abs=1e-8)
+    unseen = spark.createDataFrame([("new", dt.date(2022, 1, 1), *rows[0][2:])], df.schema)
+    found = [r.y_pred for r in m.predict(df.unionByName(unseen)).orderBy("bar_date").collect()]
+    assert np.allclose(found, [*(intercept + design @ beta), intercept + x[0] @ beta[:4]], atol=1e-8)
+
+
+def test_linear_model_takes_thousands_of_tickers(spark):
+    key = F.col("id") % 5000
+    df = spark.range(20_000).select(F.concat(F.lit("T"), key).alias("ticker"), F.date_add(F.lit(dt.date(2020, 1, 1)), (F.col("id") / 5000).cast("int")).alias("bar_date"),
+                                    F.sin("id").alias("a"), (3 * F.sin("id") + key / 100).alias("y"))
+    worst = ml.fit_linear("linear", df, ["a"], "y").predict(df).agg(F.max(F.abs(F.col("y_true") - F.col("y_pred")))).first()[0]
+    assert worst < 1e-8
+
+
+@pytest.mark.parametrize("descending", [False, True])
+def test_ranks_over_ranges_equal_plain_ranks(spark, descending):
+    rng = np.random.default_rng(1)
+    rows = [("big" if i % 3 else "small", None if i % 11 == 0 else float(rng.integers(0, 900)) / 7) for i in range(3000)] + [("nulls", None)] * 3
+    df = spark.createDataFrame(rows, "g string, v double")
+    order = F.col("v").desc_nulls_last() if descending else F.col("v").asc_nulls_last()
+    plain = df.withColumn("r", F.rank().over(Window.partitionBy("g").orderBy(order)))
+    found = spread_rank(df, ["g"], "v", "r", descending)
+    assert found.exceptAll(plain).count() == 0 and found.count() == len(rows)
+    assert spread_rank(df.limit(0), ["g"], "v", "r").count() == 0
+
+
 def test_model_round_trip_and_shapley_additivity(spark, tmp_out):
     df = _panel(spark)
     m = boosting.fit_boosted("gbt", df, ["a", "b"], "y", {"n_trees": 10, "max_depth": 3}, mean_start=True)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import clean_ticker
+from tidemark.operators.ranks import spread_rank
 
 SQRT_252 = math.sqrt(252.0)
 
@@ -101,13 +102,13 @@ def vix_regime_returns(analysis: DataFrame) -> DataFrame:
     )
 
 
-def rate_regime_ranking(analysis: DataFrame) -> DataFrame:
-    """Rank tickers by risk-adjusted percent return within each funds-rate regime.
+def rate_regime_scores(analysis: DataFrame) -> DataFrame:
+    """Risk-adjusted percent return of every ticker within each funds-rate regime.
 
     Per (regime, ticker): mean return and population std rounded to 3 places,
     their ratio (from the rounded values) rounded to 4 and null at zero std,
-    regime volume over all-row volume (each rounded to 0) rounded to 2, day
-    count and a gapped rank with nulls last.  One aggregate over the table; the
+    regime volume over all-row volume (each rounded to 0) rounded to 2, and day
+    count.  One aggregate over the table; the
     all-row volume comes from the same groups through a per-ticker window.
     """
     regime = F.when(F.col("return_pct").isNotNull(), rate_regime("fed_funds_rate"))
@@ -124,7 +125,7 @@ def rate_regime_ranking(analysis: DataFrame) -> DataFrame:
     avg_return = F.round("_mean", 3)
     volatility = F.round("_std", 3)
     regime_volume = F.round(F.try_divide(F.col("_vsum"), F.col("_vcnt")), 0)
-    scored = scored.select(
+    return scored.select(
         "rate_regime",
         "ticker",
         avg_return.alias("avg_return"),
@@ -133,8 +134,11 @@ def rate_regime_ranking(analysis: DataFrame) -> DataFrame:
         F.round(F.try_divide(regime_volume, F.col("_overall")), 2).alias("volume_ratio"),
         F.col("days_traded").cast("bigint").alias("days_traded"),
     )
-    rank = F.rank().over(Window.partitionBy("rate_regime").orderBy(F.col("sharpe_ratio").desc_nulls_last()))
-    return scored.withColumn("performance_rank", rank.cast("int"))
+
+
+def rate_regime_ranking(scores: DataFrame) -> DataFrame:
+    """Rank the tickers of each funds-rate regime by their ratio, the highest first; ties leave gaps, nulls come last."""
+    return spread_rank(scores, ["rate_regime"], "sharpe_ratio", "performance_rank", descending=True)
 
 
 def latest_n(df: DataFrame, n: int, key: str = "ticker", order: str = "bar_date") -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.features import FEATURE_COLUMNS
 from tidemark.operators.quantiles import exact_quantiles
+from tidemark.operators.ranks import spread_rank
 from tidemark.operators.windows import rolling_mean, series_window
 
 
@@ -117,11 +118,8 @@ def robust_scale_wide(rows: DataFrame, stats_rows: list, features: list[str]) ->
 
 def ticker_categories(train: DataFrame) -> DataFrame:
     """Kept ticker categories of the training rows: sorted, first dropped, numbered 1..size."""
-    distinct = train.select("ticker").distinct()
-    # One row per ticker: a dimension-sized window.
-    w = Window.orderBy("ticker")
-    ranked = distinct.withColumn("_r", F.row_number().over(w) - 1)
-    return ranked.filter(F.col("_r") >= 1).select("ticker", F.col("_r").cast("int").alias("category_index"))
+    ranked = spread_rank(train.select("ticker").distinct(), [], "ticker", "_r")
+    return ranked.where("_r > 1").select("ticker", (F.col("_r") - 1).alias("category_index"))
 
 
 def ticker_one_hot(rows: DataFrame, train: DataFrame) -> DataFrame:

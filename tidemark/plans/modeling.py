@@ -80,8 +80,7 @@ def _stored_model(md: MarketData, name: str, fit: Callable[[], boosting.BoostedM
 def linear_return_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares next-day return model on scaled features and ticker indicators."""
     md = MarketData.shared(spark, data_dir)
-    m = ml.fit_model("linear", _ret_rows(md, "train"), RETURN_FEATURES, "target_return_next", ml.linear())
-    return m.predict(_ret_rows(md, "test"))
+    return ml.fit_linear("linear", _ret_rows(md, "train"), RETURN_FEATURES, "target_return_next").predict(_ret_rows(md, "test"))
 
 
 def _default_vol(md: MarketData) -> boosting.BoostedModel:

@@ -36,7 +36,8 @@ def vix_regime_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rate_regime_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Risk-adjusted return ranking of tickers within each funds-rate regime."""
-    return rep.rate_regime_ranking(MarketData.shared(spark, data_dir).analysis)
+    md = MarketData.shared(spark, data_dir)
+    return rep.rate_regime_ranking(md._stage("regime_scores", lambda: rep.rate_regime_scores(md.analysis)))
 
 
 def market_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
