@@ -82,6 +82,49 @@ def test_licences_that_are_only_mentioned_have_no_notice(spark):
     assert [[x.label for x in row.found] for row in found] == [[], [], ["mit"], ["apache-2.0"], ["gpl"]]
 
 
+def test_notices_are_found_as_by_comparing_every_place(spark):
+    rng = np.random.default_rng(4)
+    notices = [*licenses.PHRASES, *licenses.NOTICES]
+    texts = ["license " * 3000, "cc " * 50 + "by"]
+    # Made-up files: notices with some words changed, cut off at either end or run into each other.
+    for i in range(120):
+        words = []
+        for notice in rng.choice(len(notices), 3):
+            own = list(notices[notice].words)
+            for at in rng.choice(len(own), int(rng.integers(0, 1 + len(own) // 4)), replace=False):
+                own[at] = str(rng.choice(["license", "software", "x"]))
+            words += sentence(i, 3).split() * int(rng.integers(0, 2)) + own
+        texts.append(" ".join(words[int(rng.integers(0, 4)) : len(words) - int(rng.integers(0, 4))]))
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    n_found = 0
+    for row in licenses.scan_licenses(table).collect():
+        words, want = row.text.split(), []
+        for notice in notices:
+            n, ahead = len(notice.words), notice.phrase_at
+            for at in range(len(words)):
+                if words[at : at + len(notice.phrase_words)] == notice.phrase_words:
+                    start = at - ahead
+                    share = sum(0 <= start + i < len(words) and words[start + i] == word for i, word in enumerate(notice.words)) / n
+                    if share >= licenses.NOTICE_SHARE:
+                        want.append((notice.label, notice in licenses.PHRASES, at, share))
+        assert sorted(map(tuple, row.found)) == sorted(want)
+        n_found += len(want)
+    assert n_found > 200
+
+
+def test_full_licence_texts_are_found(spark):
+    # Shortened licence texts with a made-up owner.
+    mit = """Copyright (c) 2020 A. Nobody
+
+    Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation
+    files (the "Software"), to deal in the Software without restriction. The above copyright notice and this permission notice
+    shall be included in all copies or substantial portions of the Software."""
+    gpl = """/* This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License
+    as published by the Free Software Foundation; either version 2 of the License, or any later version. */"""
+    found = licenses.scan_licenses(spark.createDataFrame([(1, mit), (2, gpl)], "doc_id int, text string")).orderBy("doc_id").collect()
+    assert [{x.label for x in row.found} for row in found] == [{"mit"}, {"gpl", "gpl-2.0"}]
+
+
 @pytest.mark.parametrize("keep_first", [False, True])
 def test_shared_lines_go(docs, keep_first):
     found = {row.doc_id: row for row in line_dedup.drop_common_lines(docs, keep_first=keep_first).collect()}
