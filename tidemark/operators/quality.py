@@ -135,9 +135,8 @@ def sigma_outliers(df: DataFrame, cols: list[str] = SIGMA_COLUMNS, k: float = 3.
                 F.col(f"o{i}").cast("bigint").alias("outliers"),
             )
         )
-    if not rows:
-        return out.select(F.explode(F.array()).alias("r")).select("r")
-    return out.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+    kind = "array<struct<column_name:string,n:bigint,min:double,max:double,mean:double,std:double,outliers:bigint>>"
+    return out.select(F.inline(F.array(*rows).cast(kind)))
 
 
 def group_completeness(df: DataFrame, groups=FEATURE_GROUPS) -> DataFrame:
