@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemark.operators import collection
 from tidemark.operators import reports as rep
 from tidemark.plans.context import MarketData
 from tidemark.sources import macro as macro_src
@@ -86,6 +87,12 @@ def pending_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def price_refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price requests of the next collection run: stretches of trading days without a final bar of a listed ticker."""
+    md = MarketData.shared(spark, data_dir)
+    return collection.price_refetch_plan(md.raw("ticker_universe"), md.bars)
+
+
 def profile_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Company profile of every forecast request's ticker."""
     md = MarketData.shared(spark, data_dir)
