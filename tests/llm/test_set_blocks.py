@@ -51,3 +51,11 @@ def test_links_of_split_families_connect_like_those_of_whole_ones(whole, size):
         parts = [ngram_join._links(rows.cut(0, split), 85), ngram_join._links(rows.cut(split, 70), 85)]
         known = np.concatenate(parts)
         assert groups(np.concatenate([known, ngram_join._links(rows, 85, split, known)])) == expected
+
+
+def test_family_of_long_documents_is_not_sent_around_in_small_blocks(spark):
+    # Texts made up for the test: 300 documents of 5,000 words that differ in one, 12 MB of n-grams.
+    common = " ".join(f"w{i}" for i in range(5000))
+    rows = spark.range(0, 300, 1, 1).selectExpr("1L family", "5000L n", "id rep", f"concat('own', id, ' {common}') text")
+    blocks = rows.mapInArrow(ngram_join._blocked(5, 80), ngram_join._BLOCK_DDL).selectExpr("block", "size(links) n").collect()
+    assert [b["n"] for b in blocks] == [299]

@@ -34,8 +34,9 @@ SKETCH_BITS = 512
 #: Part keys have 48 bits, which shuffle smaller; a chance agreement costs one comparison of sketches.
 KEY_MASK = np.uint64(0xFFFF_FFFF_FFFF_0000)
 #: Rows and bytes of sketches or n-grams from which a block is closed where a family ends; at twice that it is closed anywhere.
+#: Every two blocks of a family are sent to one task, so what is shuffled for a large family falls with the size of a block.
 BLOCK_ROWS = 8192
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 3 << 23
 _BAND_GROWTH = 1.5
 
 
