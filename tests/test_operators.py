@@ -122,3 +122,27 @@ def test_exact_quantiles_match_pandas(spark):
     for p in (0.25, 0.5, 0.75):
         assert got[("x", p)] == pytest.approx(float(np.quantile(vals, p)), rel=1e-12, abs=1e-12)
         assert got[("y", p)] == 1.0
+
+
+def test_splits_of_the_training_features_need_no_tables_of_their_own(spark, tmp_path):
+    from tidemark.operators import splits
+    from tidemark.plans.context import MarketData
+
+    days = "explode(sequence(date'2020-01-01', date'2021-02-28')) day"
+    bars = spark.range(3).selectExpr("concat('T', id) ticker", "id", days).selectExpr(
+        "1L fetch_id", "timestamp'2022-01-01' fetched_at", "ticker", "day bar_date", *(f"100 + (datediff(day, date'2019-01-01') * (id + 7)) % {n} / 10D {c}" for c, n in (("open", 31), ("close", 37))),
+        "120D high", "90D low", "cast(null as double) adj_close", "1000L + day(day) volume")
+    bars.write.parquet(str(tmp_path / "price_bars.parquet"))
+    series = "explode(array('DFF', 'VIXCLS', 'T10Y2Y', 'CPIAUCSL', 'UNRATE', 'GDP')) series_id"
+    spark.range(1).selectExpr(series, "date'2019-12-01' obs_date", "2D value", "date'2019-12-02' vintage_date").write.parquet(str(tmp_path / "macro_observations.parquet"))
+    md = MarketData(spark, str(tmp_path), stage_root=str(tmp_path / "stages"))
+    stepwise = feat.training_features(feat.model_table(feat.price_metrics(md.bars), md.macro_daily))
+    expected = splits.time_split(stepwise)
+    assert expected.count() == md.training_split.count() > 300
+    assert expected.exceptAll(md.training_split.select(expected.columns)).isEmpty()
+    returns = splits.with_pooled_split(splits.return_rows(stepwise))
+    assert returns.count() == md.return_split.count() > 300
+    assert returns.exceptAll(md.return_split.select(returns.columns)).isEmpty()
+    import os
+
+    assert sorted(os.listdir(md.stage_dir)) == ["bars", "macro_daily", "training_rows"]
