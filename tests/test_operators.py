@@ -146,3 +146,11 @@ def test_splits_of_the_training_features_need_no_tables_of_their_own(spark, tmp_
     import os
 
     assert sorted(os.listdir(md.stage_dir)) == ["bars", "macro_daily", "training_rows"]
+
+
+def test_sanity_check_groups_whole_rows_only_where_hashes_repeat(spark):
+    model = spark.range(50).selectExpr("'AAA' ticker", "date_add(date'2020-01-01', cast(id % 48 as int)) bar_date", "if(id % 48 = 1, null, 5D) close", "3L volume")
+    checks = q.sanity_check(model, spark.createDataFrame([("AAA",)], "ticker string"))
+    found = {r["check_name"]: r["detail"] for r in checks.collect()}
+    assert (found["duplicate_rows"], found["missing_values"]) == (2, 2)
+    assert "LeftSemi" in checks._jdf.queryExecution().optimizedPlan().toString()
