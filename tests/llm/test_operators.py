@@ -243,3 +243,10 @@ def test_empty_tables(spark, docs):
 def test_slices_cut_between_documents():
     texts = pa.array(["ab cd", None, "", "é é", "x" * 50])
     assert [len(part) for part in text_arrays.text_slices(texts, 10)] == [4, 1]
+
+
+def test_ordinary_texts_are_encoded_without_loading_the_slow_tokenizer(monkeypatch):
+    loaded = []
+    monkeypatch.setattr("tokenizers.Tokenizer", type("Tokenizer", (), {"from_file": staticmethod(loaded.append)}))
+    encode = packing.byte_encoding.__wrapped__(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k"))
+    assert encode("an ordinary text") and not loaded

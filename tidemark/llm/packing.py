@@ -10,7 +10,7 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from functools import cache, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +36,8 @@ def byte_encoding(vocabulary: str) -> Callable[[str], list[int]]:
 
     ``vocabulary`` is a path without its ending: ranks lie in the ``.tiktoken`` file (``<base64 token> <id>`` per line), the
     tokenizer in the ``.json`` file.  Both give the same ids; the ranks are several times faster but their encoder refuses
-    runs of a few hundred thousand blanks.
+    runs of a few hundred thousand blanks.  The tokenizer is loaded for the first such text only, because every worker process
+    keeps what it has loaded.
     """
     import tiktoken
     from tokenizers import Tokenizer
@@ -45,13 +46,16 @@ def byte_encoding(vocabulary: str) -> Callable[[str], list[int]]:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     fast = tiktoken.Encoding(os.path.basename(vocabulary), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
                              special_tokens={END_MARKER: len(ranks)})
-    whole = Tokenizer.from_file(f"{vocabulary}.json")
+
+    @cache
+    def whole() -> Tokenizer:
+        return Tokenizer.from_file(f"{vocabulary}.json")
 
     def encode(text: str) -> list[int]:
         try:
             return fast.encode(text, allowed_special="all")
         except ValueError:
-            return whole.encode(text, add_special_tokens=False).ids
+            return whole().encode(text, add_special_tokens=False).ids
 
     return encode
 
