@@ -3,10 +3,12 @@
 import datetime as dt
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tidemark.functions import clip, div0, next_weekday, parse_decimal
+from tidemark.operators import evaluation as ev
 from tidemark.operators import features as feat
 from tidemark.operators import quality as q
 from tidemark.operators import reports as rep
@@ -154,3 +156,25 @@ def test_sanity_check_groups_whole_rows_only_where_hashes_repeat(spark):
     found = {r["check_name"]: r["detail"] for r in checks.collect()}
     assert (found["duplicate_rows"], found["missing_values"]) == (2, 2)
     assert "LeftSemi" in checks._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_leaderboard_computes_forecasts_once(spark):
+    rng = np.random.default_rng(2)
+    truth, base, other = rng.random(40) + 0.5, rng.random(40) + 0.5, rng.random(40) + 0.5
+    rows = [(m, f"T{i % 2}", D0 + dt.timedelta(days=i), None if i == 7 else float(truth[i]), float(p[i]))
+            for m, p in (("naive", base), ("other", other)) for i in range(40) if m == "other" or i != 11]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    df = spark.createDataFrame(rows, "model string, ticker string, bar_date date, y_true double, y_pred double")
+    board = {r.model: r for r in ev.leaderboard(df.mapInArrow(counted, df.schema), "naive").collect()}
+    assert read.value == len(rows)
+    both = [i for i in range(40) if i not in (7, 11)]
+    d = (truth[both] - other[both]) ** 2 - (truth[both] - base[both]) ** 2
+    assert board["other"].dm_stat == pytest.approx(d.mean() / d.std() * math.sqrt(len(d)))
+    assert board["other"].dm_p == pytest.approx(math.erfc(abs(board["other"].dm_stat) / math.sqrt(2)), abs=1e-6)
+    assert (board["naive"].dm_stat, board["naive"].dm_p, board["naive"].n, board["other"].n) == (0.0, 1.0, 38, 39)
