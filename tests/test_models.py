@@ -57,6 +57,14 @@ def test_linear_model_takes_thousands_of_tickers(spark):
     assert worst < 1e-8
 
 
+def test_linear_model_is_the_same_with_more_tickers_than_tasks_can_hold(spark, monkeypatch):
+    df = _panel(spark)
+    few = ml.fit_linear("linear", df, ["a", "b"], "y")
+    monkeypatch.setattr(ml, "BROADCAST_TICKERS", 2)
+    many = ml.fit_linear("linear", df, ["a", "b"], "y")
+    assert many.coefficients == pytest.approx(few.coefficients) and many.intercept == pytest.approx(few.intercept)
+
+
 @pytest.mark.parametrize("descending", [False, True])
 def test_ranks_over_ranges_equal_plain_ranks(spark, descending):
     rng = np.random.default_rng(1)

@@ -14,7 +14,7 @@ from tidemark.operators import quality as q
 from tidemark.operators import reports as rep
 from tidemark.operators.asof import asof_join_calendar
 from tidemark.operators.forecasts import scale_return
-from tidemark.operators.quantiles import exact_quantiles
+from tidemark.operators.quantiles import column_quantiles, exact_quantiles
 from tidemark.sources import bars as bars_src
 from tidemark.sources.tables import PRICE_BARS
 
@@ -114,6 +114,23 @@ def test_ingest_rules_and_order_independence(spark):
     assert shuffled == out
 
 
+def test_column_quantiles_match_numpy_without_long_rows(spark, monkeypatch):
+    from tidemark.operators import quantiles
+
+    # Intervals must be narrowed several times; half of the values of one column are equal.
+    monkeypatch.setattr(quantiles, "BUCKETS", 8)
+    monkeypatch.setattr(quantiles, "SMALL_INTERVAL", 20)
+    rng = np.random.default_rng(5)
+    a, b = rng.normal(size=3000) ** 3, np.where(rng.random(3000) < 0.5, 7.0, rng.random(3000))
+    rows = [(float(x), None if i % 3 == 0 else float(y), float("nan") if i else 2.0, None) for i, (x, y) in enumerate(zip(a, b))]
+    df = spark.createDataFrame(rows, "a double, b double, c double, d double").repartition(5)
+    probs = [0.0, 0.25, 0.5, 0.9, 1.0]
+    monkeypatch.setattr(F, "explode", None)
+    got = {(r["column_name"], r["p"]): r["quantile"] for r in column_quantiles(df, ["a", "b", "c", "d"], probs).collect()}
+    known = {"a": a, "b": b[np.arange(3000) % 3 != 0], "c": [2.0]}
+    assert got == {(c, p): pytest.approx(np.quantile(x, p)) for c, x in known.items() for p in probs}
+
+
 def test_exact_quantiles_match_pandas(spark):
     import numpy as np
 
